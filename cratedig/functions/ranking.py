@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedig.sources.tables import checkpoint_folder
+
 
 def top_with_ties(df: DataFrame, order: list[Column], n: int, rank_col: str,
                   partition_by: list[str] | None = None, dense: bool = False) -> DataFrame:
@@ -34,6 +36,7 @@ def global_rank(df: DataFrame, value: str, rank_col: str, dense: bool = False,
     the per-partition counts and the local ranks come from the same partitioning.
     """
     spark = df.sparkSession
+    checkpoint_folder(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = (
         df.repartitionByRange(n, F.col(value).desc())

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratedig.operators import cleaning, quality
-from cratedig.plans import customers, facts, geography, products, risk
-from cratedig.sources.tables import Store, add_column, describe_table
+from cratedig.operators import cleaning, learning, mining, quality, sketches
+from cratedig.plans import customers, facts, geography, products, risk, rollups, snapshots
+from cratedig.sources.tables import Store, describe_table, table_path, work_folder
+from cratedig.streaming import sales_stream
 
 
 def raw_store(spark: SparkSession, folder: str) -> Store:
@@ -48,11 +49,6 @@ def describe_album(spark: SparkSession, folder: str) -> DataFrame:
     return describe_table(raw_store(spark, folder).album)
 
 
-def add_release_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The album table widened by an empty ``release_year INT`` column."""
-    return add_column(raw_store(spark, folder).album, "release_year", "int")
-
-
 def delete_playlists(spark: SparkSession, folder: str) -> DataFrame:
     """Playlists without the hand-picked duplicates."""
     return cleaning.delete_playlists(raw_store(spark, folder).playlist)
@@ -358,3 +354,143 @@ def country_customer_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers, spend and units per buyer for each home country."""
     s = clean_store(spark, folder)
     return geography.country_customer_averages(s.invoice_line, s.invoice, s.store_customer)
+
+
+# Extensions: sketches, mining, rollups and models ----------------------------------------------
+
+def approx_distinct_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per billing country."""
+    return sketches.approx_distinct_buyers_by_country(raw_store(spark, folder).invoice)
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 invoice value per billing country."""
+    s = raw_store(spark, folder)
+    return sketches.approx_invoice_value_quantiles(s.invoice_line, s.invoice)
+
+
+def heavy_hitter_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks on at least 1% of all invoice lines."""
+    return sketches.heavy_hitter_tracks(raw_store(spark, folder).invoice_line)
+
+
+def co_purchase_track_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Track pairs bought together on at least 20 invoices."""
+    return mining.co_purchase_track_pairs(raw_store(spark, folder).invoice_line)
+
+
+def frequent_genre_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre sets bought by at least a fifth of the customers."""
+    return mining.frequent_genre_sets(_fact(clean_store(spark, folder)))
+
+
+def similar_playlists(spark: SparkSession, folder: str) -> DataFrame:
+    """Playlist pairs with Jaccard similarity of at least 0.8."""
+    return mining.similar_playlists(raw_store(spark, folder).playlist_track)
+
+
+def revenue_rollup_year_genre_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by year, genre and billing country with subtotals."""
+    s = clean_store(spark, folder)
+    return rollups.revenue_rollup_year_genre_country(_fact(s), s.genre)
+
+
+def market_entry_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per top home country combining the market-entry measures."""
+    s = clean_store(spark, folder)
+    return rollups.market_entry_scorecard(_fact(s), s.invoice_line, s.invoice, s.store_customer)
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability of not buying in the last six months."""
+    s = clean_store(spark, folder)
+    return learning.churn_prediction(_fact(s), s.store_customer)
+
+
+def track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten tracks per customer that the customer has not bought."""
+    return learning.track_recommendations(_fact(clean_store(spark, folder)))
+
+
+def customer_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's forecast revenue for the next calendar year."""
+    s = clean_store(spark, folder)
+    return learning.customer_spend_forecast(_fact(s), s.store_customer)
+
+
+# Jobs that write tables (outputs go to a fresh folder under the shared checkpoint folder) -------
+
+def ingest_store_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed snapshot of the raw tables, with per-table row and key counts."""
+    return snapshots.ingest_store_tables(spark, folder, work_folder(spark, "ingest"))
+
+
+def clean_store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned snapshot of the store, with per-table changed-row counts."""
+    return snapshots.clean_store_snapshot(spark, folder, work_folder(spark, "clean"))
+
+
+def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact written by sale year from a freshly cleaned snapshot."""
+    base = work_folder(spark, "fact")
+    snapshots.clean_store_snapshot(spark, folder, f"{base}/snapshot")
+    return snapshots.sales_fact_build(spark, f"{base}/snapshot", f"{base}/fact")
+
+
+def market_entry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All market-entry reports for the USA and 2020, written, with their row counts."""
+    return snapshots.market_entry_report(spark, folder, work_folder(spark, "market-entry"))
+
+
+def customer_profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyer profile table, rebuilt and read back."""
+    return snapshots.customer_profile_table(spark, folder, work_folder(spark, "profiles"))
+
+
+def add_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The album table widened by an empty ``release_year INT`` column, written and read back."""
+    return snapshots.add_release_year(spark, folder, work_folder(spark, "album"))
+
+
+# Streaming jobs over the store's tables as arriving files ----------------------------------------
+
+def _files(folder: str, table: str) -> str:
+    # A glob matching the table's Parquet dataset, whether it is one file or a folder of files.
+    return f"{folder.rstrip('/')}/{table}.[p]arquet"
+
+
+def streaming_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and lines per billing country, kept by a streaming aggregate."""
+    return sales_stream.streaming_revenue_by_country(
+        spark, _files(folder, "invoice_line"), table_path(folder, "invoice"), work_folder(spark, "stream-revenue")
+    )
+
+
+def streaming_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily invoices, lines and revenue from the line stream."""
+    return sales_stream.streaming_daily_sales(
+        spark, _files(folder, "invoice_line"), table_path(folder, "invoice"), work_folder(spark, "stream-daily")
+    )
+
+
+def streaming_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable arriving lines with their reason."""
+    return sales_stream.streaming_line_quarantine(
+        spark, _files(folder, "invoice_line"), table_path(folder, "invoice"), table_path(folder, "track"),
+        work_folder(spark, "stream-quarantine"),
+    )
+
+
+def streaming_active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers and invoices per month from the invoice stream."""
+    return sales_stream.streaming_active_customers_by_month(
+        spark, _files(folder, "invoice"), work_folder(spark, "stream-active")
+    )
+
+
+def sales_fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact kept current by merging arriving lines by line id."""
+    return sales_stream.sales_fact_incremental_merge(
+        spark, _files(folder, "invoice_line"), table_path(folder, "invoice"), table_path(folder, "track"),
+        work_folder(spark, "stream-fact"),
+    )

@@ -12,8 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
-from cratedig.sources.tables import Store
+from cratedig.sources.tables import Store, checkpoint_folder
 
 
 class ForeignKeyViolation(RuntimeError):
@@ -143,7 +144,7 @@ def label_counts_ignore_case(df: DataFrame, label: str, key: str) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _email_key(s: pd.Series) -> pd.Series:
     def norm(v):
         if v is None:
@@ -174,6 +175,7 @@ def connected_components(pairs: DataFrame, node: str = "customer_id", key: str =
     grouped minimums; the loop stops when no label changes. Every round is
     checkpointed to cut the lineage.
     """
+    checkpoint_folder(pairs.sparkSession)
     labels = pairs.groupBy(node).agg(F.min(node).alias("label"))  # each node starts as itself
     edges = pairs.select(node, key).checkpoint(eager=True)
     labels = labels.checkpoint(eager=True)

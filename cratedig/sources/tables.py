@@ -161,19 +161,28 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's outputs under the cluster's shared checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; a session without that
-    setting (a local test session) gets one under the system's temporary folder.
+    Only a session without that setting (a local test session) gets a fresh
+    folder under the system's temporary folder instead.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return base or current
     if not base:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="cratedig-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    sc.setCheckpointDir(base)
+    return base
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def describe_table(df: DataFrame) -> DataFrame:
