@@ -85,9 +85,10 @@ def revenue_by_country_stream(lines: DataFrame, invoice: DataFrame) -> DataFrame
     )
 
 
-def streaming_revenue_by_country(spark: SparkSession, line_source: str, invoice_path: str, out: str) -> DataFrame:
+def streaming_revenue_by_country(spark: SparkSession, line_source: str, invoice_path: str, out: str,
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Keep revenue and line counts per billing country current from arriving invoice lines."""
-    lines = table_stream(spark, line_source, "invoice_line")
+    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
     invoice = spark.read.parquet(invoice_path)
     run_aggregate(revenue_by_country_stream(lines, invoice), f"{out}/result", f"{out}/_checkpoint", "revenue_by_country")
     return spark.read.parquet(f"{out}/result")
@@ -104,18 +105,19 @@ def _dated_lines(lines: DataFrame, invoice: DataFrame) -> DataFrame:
     )
 
 
-def streaming_daily_sales(spark: SparkSession, line_source: str, invoice_path: str, out: str) -> DataFrame:
+def streaming_daily_sales(spark: SparkSession, line_source: str, invoice_path: str, out: str,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Daily invoices, lines and revenue by invoice date, accepting lines up to 180 days late.
 
     Two streaming aggregates share the de-duplicated line stream: one sums
     lines and revenue per day, the other counts each invoice once per day.
     """
     invoice = spark.read.parquet(invoice_path)
-    per_day = _dated_lines(table_stream(spark, line_source, "invoice_line"), invoice).groupBy("sale_day").agg(
+    per_day = _dated_lines(table_stream(spark, line_source, "invoice_line", files_per_batch), invoice).groupBy("sale_day").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).cast(MONEY).alias("revenue")
     )
     invoices = (
-        _dated_lines(table_stream(spark, line_source, "invoice_line"), invoice)
+        _dated_lines(table_stream(spark, line_source, "invoice_line", files_per_batch), invoice)
         .dropDuplicates(["invoice_id", "event_time"])
         .groupBy("sale_day")
         .agg(F.count(F.lit(1)).alias("invoices"))
@@ -156,9 +158,9 @@ def checked_lines(lines: DataFrame, invoice: DataFrame, track: DataFrame) -> Dat
 
 
 def streaming_line_quarantine(spark: SparkSession, line_source: str, invoice_path: str, track_path: str,
-                              out: str) -> DataFrame:
+                              out: str, files_per_batch: int | None = None) -> DataFrame:
     """Set aside arriving lines that cannot be used, with the reason; pass good lines on unchanged."""
-    lines = table_stream(spark, line_source, "invoice_line")
+    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
     checked = checked_lines(lines, spark.read.parquet(invoice_path), spark.read.parquet(track_path))
     run_rows(
         checked,
@@ -172,12 +174,13 @@ def streaming_line_quarantine(spark: SparkSession, line_source: str, invoice_pat
     return spark.read.parquet(f"{out}/quarantine").select("invoice_line_id", "reason")
 
 
-def streaming_active_customers_by_month(spark: SparkSession, invoice_source: str, out: str) -> DataFrame:
+def streaming_active_customers_by_month(spark: SparkSession, invoice_source: str, out: str,
+                                        files_per_batch: int | None = None) -> DataFrame:
     """Distinct buying customers and invoices per calendar month from arriving invoices."""
 
     def months() -> DataFrame:
         return (
-            table_stream(spark, invoice_source, "invoice")
+            table_stream(spark, invoice_source, "invoice", files_per_batch)
             .where(F.col("customer_id").isNotNull())
             .withColumn("month_year", F.date_format("invoice_date", "yyyy-MM"))
         )
@@ -196,7 +199,7 @@ def streaming_active_customers_by_month(spark: SparkSession, invoice_source: str
 
 
 def sales_fact_incremental_merge(spark: SparkSession, line_source: str, invoice_path: str, track_path: str,
-                                 out: str) -> DataFrame:
+                                 out: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge arriving invoice lines into the sales fact by ``invoice_line_id``.
 
     Each batch writes its matched lines to ``fact/batch=<id>`` and its
@@ -211,7 +214,7 @@ def sales_fact_incremental_merge(spark: SparkSession, line_source: str, invoice_
     track = spark.read.parquet(track_path).select(
         "track_id", F.col("name").alias("track_name"), "album_id", "media_type_id", "genre_id"
     )
-    lines = table_stream(spark, line_source, "invoice_line")
+    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
     joined = (
         lines.join(invoice.withColumn("_inv", F.lit(True)), "invoice_id", "left")
         .join(track.withColumn("_trk", F.lit(True)), "track_id", "left")
