@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from cratedig.operators import cleaning
 from cratedig.plans import customers, facts, geography, products, risk
-from cratedig.sources.tables import TABLES, Store, add_column, ingest_summary, table_path, write_snapshot
+from cratedig.sources.tables import (
+    TABLES,
+    Store,
+    add_column,
+    ingest_summary,
+    read_table,
+    table_path,
+    write_snapshot,
+)
 
 
 def ingest_store_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -155,7 +163,7 @@ def customer_profile_table(spark: SparkSession, source: str, target: str, year:
     """Write one profile row per buyer, keyed by customer, replacing the previous profiles.
 
     Meant to run after each sales load: the table at ``target`` is rebuilt from
-    the current store (bucketed by nothing, keyed by ``customer_id``) and read back.
+    the current store, one row per ``customer_id``, and read back.
     """
     store = cleaning.clean_store(Store.read(spark, source))
     fact = facts.sales_fact(store)
@@ -167,7 +175,7 @@ def customer_profile_table(spark: SparkSession, source: str, target: str, year:
 
 def add_release_year(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the album table widened by an empty ``release_year INT`` column and read it back."""
-    album = Store.read(spark, source).album
+    album = read_table(spark, source, "album")
     write_snapshot(add_column(album, "release_year", "int"), target)
     return spark.read.parquet(target)
 
