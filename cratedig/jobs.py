@@ -31,7 +31,9 @@ def _fact(store: Store) -> DataFrame:
 
 
 def _sales_by_country(store: Store) -> DataFrame:
-    return facts.track_sales_by_country(_fact(store), store.album, store.artist, store.genre)
+    return facts.track_sales_by_country(
+        facts.billed_lines(store.invoice_line, store.invoice), store.track, store.album, store.artist, store.genre
+    )
 
 
 def _billing_details(store: Store) -> DataFrame:

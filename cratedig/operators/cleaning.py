@@ -96,10 +96,10 @@ def clean_customer_contacts(customer: DataFrame, fills: Mapping[str, str] = CUST
 def clean_store(store: Store) -> Store:
     """Apply every cleaning rule with its defaults; other tables are passed through."""
     return store.with_tables(
-        playlist=delete_playlists(store.playlist),
-        track=fill_composer(normalize_composer(store.track)),
-        employee=prefix_employee_phones(store.employee),
-        store_customer=clean_customer_contacts(store.store_customer),
+        playlist=lambda: delete_playlists(store.playlist),
+        track=lambda: fill_composer(normalize_composer(store.track)),
+        employee=lambda: prefix_employee_phones(store.employee),
+        store_customer=lambda: clean_customer_contacts(store.store_customer),
     )
 
 

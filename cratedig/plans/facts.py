@@ -49,19 +49,30 @@ def album_artist_details(album: DataFrame, artist: DataFrame) -> DataFrame:
     return a.join(r, "artist_id", "inner").select("album_id", "album_title", "artist_id", "artist_name")
 
 
-def track_sales_by_country(fact: DataFrame, album: DataFrame, artist: DataFrame, genre: DataFrame) -> DataFrame:
+def billed_lines(invoice_line: DataFrame, invoice: DataFrame) -> DataFrame:
+    """Invoice lines of existing invoices with the invoice's billing country."""
+    return invoice_line.select("invoice_id", "track_id", "unit_price", "quantity").join(
+        invoice.select("invoice_id", "billing_country"), "invoice_id", "inner"
+    )
+
+
+def track_sales_by_country(lines: DataFrame, track: DataFrame, album: DataFrame, artist: DataFrame,
+                           genre: DataFrame) -> DataFrame:
     """Revenue per billing country and track, for tracks whose album, artist and genre exist.
 
-    The fact is aggregated by ids first and the names are attached afterwards:
-    the shuffle carries two keys and a partial sum instead of nine columns.
+    ``lines`` holds ``billing_country, track_id, unit_price, quantity`` per
+    invoice line (the sales fact, or :func:`billed_lines`). Lines are summed
+    per (country, track) before any catalogue join, so the map-side partial
+    sums absorb hot tracks and the joins see one row per country and track
+    instead of one per line. The inner join to ``track`` drops lines of
+    unknown tracks exactly as the sales fact does.
     """
-    sales = (
-        fact.groupBy("billing_country", "track_id", "track_name", "album_id", "genre_id")
-        .agg(revenue().alias("total_sales"))
-    )
+    sales = lines.groupBy("billing_country", "track_id").agg(revenue().alias("total_sales"))
+    t = track.select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
     g = genre.select("genre_id", F.col("name").alias("genre_name"))
     return (
-        sales.join(album_artist_details(album, artist), "album_id", "inner")
+        sales.join(t, "track_id", "inner")
+        .join(album_artist_details(album, artist), "album_id", "inner")
         .join(g, "genre_id", "inner")
         .select(
             "billing_country", "track_id", "track_name", "album_id", "album_title",
@@ -95,7 +106,3 @@ def customer_track_invoice(invoice_line: DataFrame, invoice: DataFrame) -> DataF
 def with_sale_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("sale_year", F.year("invoice_date").cast("int"))
 
-
-def latest_sale(fact: DataFrame) -> DataFrame:
-    """One-row frame holding the store's latest sale time (the anchor for recency rules)."""
-    return fact.agg(F.max("invoice_date").alias("anchor"))

@@ -34,8 +34,8 @@ def ingest_store_tables(spark: SparkSession, source: str, target: str) -> DataFr
     read, rows with a NULL key and rows repeating a key, taken from the
     written snapshot.
     """
-    Store.read(spark, source).write(target)
-    return ingest_summary(Store.read(spark, target))
+    Store.read(spark, source, validate=True).write(target)
+    return ingest_summary(Store.read(spark, target, validate=True))
 
 
 def _differs(cols: list[str]) -> F.Column:
@@ -102,7 +102,7 @@ REPORTS = (
 
 def market_reports(store: Store, fact: DataFrame, market: str, year: int) -> dict[str, DataFrame]:
     """Every market-entry report over one cleaned store and its (already built) sales fact."""
-    sbc = facts.track_sales_by_country(fact, store.album, store.artist, store.genre)
+    sbc = facts.track_sales_by_country(fact, store.track, store.album, store.artist, store.genre)
     cbd = facts.customer_billing_details(store.store_customer, fact)
     li = facts.customer_track_invoice(store.invoice_line, store.invoice)
     c = store.store_customer
@@ -175,7 +175,7 @@ def customer_profile_table(spark: SparkSession, source: str, target: str, year:
 
 def add_release_year(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the album table widened by an empty ``release_year INT`` column and read it back."""
-    album = read_table(spark, source, "album")
+    album = read_table(spark, source, "album", validate=True)
     write_snapshot(add_column(album, "release_year", "int"), target)
     return spark.read.parquet(target)
 

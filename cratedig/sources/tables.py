@@ -9,7 +9,7 @@ declaration does not name pass through unchanged.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,37 +111,50 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one store table from ``folder`` and check it against its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, table)), table)
+def read_table(spark: SparkSession, folder: str, table: str, validate: bool = False) -> DataFrame:
+    """Read one store table from ``folder`` with its declared schema.
+
+    By default the declared schema is handed to the reader, which skips schema
+    inference; a file column of an incompatible type then fails the scan. With
+    ``validate`` the file's own schema is inferred and checked first, so a
+    missing column fails at once and extra columns pass through.
+    """
+    path = table_path(folder, table)
+    if validate:
+        return conform(spark.read.parquet(path), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-@dataclass(frozen=True)
 class Store:
-    """The eleven store tables as lazy DataFrames."""
-
-    genre: DataFrame
-    media_type: DataFrame
-    artist: DataFrame
-    album: DataFrame
-    track: DataFrame
-    playlist: DataFrame
-    playlist_track: DataFrame
-    employee: DataFrame
-    store_customer: DataFrame
-    invoice: DataFrame
-    invoice_line: DataFrame
+    """The eleven store tables as lazy DataFrames, each read (or derived) on first use.
+
+    A table is given either as a DataFrame or as a function returning one; a
+    job that touches three tables never lists or reads the other eight.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
+        missing = set(TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._tables = dict(tables)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Store":
-        """Read the raw tables of a store folder."""
-        return cls(**{t: read_table(spark, folder, t) for t in TABLES})
+    def read(cls, spark: SparkSession, folder: str, validate: bool = False) -> "Store":
+        """The raw tables of a store folder, read on first use (see :func:`read_table`)."""
+        return cls({t: (lambda t=t: read_table(spark, folder, t, validate)) for t in TABLES})
+
+    def table(self, name: str) -> DataFrame:
+        t = self._tables[name]
+        if not isinstance(t, DataFrame):
+            t = t()
+            self._tables[name] = t
+        return t
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in TABLES}
 
-    def with_tables(self, **changed: DataFrame) -> "Store":
-        return replace(self, **changed)
+    def with_tables(self, **changed: DataFrame | Callable[[], DataFrame]) -> "Store":
+        return Store({**self._tables, **changed})
 
     def write(self, folder: str) -> None:
         """Write every table under ``folder`` (replacing what a previous run wrote there)."""
@@ -149,6 +162,10 @@ class Store:
             write_snapshot(df, table_path(folder, name))
 
 
+for _name in TABLES:
+    setattr(Store, _name, property(lambda self, _n=_name: self.table(_n), doc=f"The ``{_name}`` table."))
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Persist a table as Parquet at ``path``, replacing an earlier snapshot there.
 
