@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.operators import cleaning, learning, mining, quality, sketches
 from cratedig.plans import customers, facts, geography, products, risk, rollups, snapshots
-from cratedig.sources.tables import Store, describe_table, table_path, work_folder
+from cratedig.sources.tables import Store, describe_table, read_table, table_path, work_folder
+from cratedig.sources.tables import write_snapshot as write_snapshot_to
 from cratedig.streaming import sales_stream
 
 
@@ -46,6 +47,18 @@ def _line_invoice(store: Store) -> DataFrame:
 
 # Schema and cleaning -------------------------------------------------------------------------
 
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw track table, its file schema checked against the declared one."""
+    return read_table(spark, folder, "track", validate=True)
+
+
+def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned customer table persisted to a fresh folder and read back."""
+    path = table_path(work_folder(spark, "customer"), "store_customer")
+    write_snapshot_to(cleaning.clean_customer_contacts(raw_store(spark, folder).store_customer), path)
+    return spark.read.parquet(path)
+
+
 def describe_album(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the album table: ordinal, name and SQL type."""
     return describe_table(raw_store(spark, folder).album)
@@ -76,6 +89,33 @@ def clean_customer_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_customer_contacts(raw_store(spark, folder).store_customer)
 
 
+def fill_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a missing company set to 'NA'."""
+    return cleaning.fill_missing(raw_store(spark, folder).store_customer, {"company": cleaning.CUSTOMER_FILLS["company"]})
+
+
+def fill_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a missing state set to the text 'None'."""
+    return cleaning.fill_missing(raw_store(spark, folder).store_customer, {"state": cleaning.CUSTOMER_FILLS["state"]})
+
+
+def fill_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a missing phone set to the text 'None'."""
+    return cleaning.fill_missing(raw_store(spark, folder).store_customer, {"phone": cleaning.CUSTOMER_FILLS["phone"]})
+
+
+def fill_fax(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a missing fax set to the text 'None'."""
+    return cleaning.fill_missing(raw_store(spark, folder).store_customer, {"fax": cleaning.CUSTOMER_FILLS["fax"]})
+
+
+def fill_postal_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a missing postal code set to the text 'None'."""
+    return cleaning.fill_missing(
+        raw_store(spark, folder).store_customer, {"postal_code": cleaning.CUSTOMER_FILLS["postal_code"]}
+    )
+
+
 def invoice_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice lines with repeated deliveries removed."""
     return quality.dedup_by_key(raw_store(spark, folder).invoice_line, "invoice_line_id")
@@ -88,6 +128,31 @@ def referential_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.referential_integrity_audit(raw_store(spark, folder))
 
 
+def _foreign_key(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    link = {n: (c, ck, p, pk) for n, c, _cid, ck, p, pk in quality.store_links(raw_store(spark, folder))}[name]
+    return quality.check_foreign_key(name, *link)
+
+
+def fk_customer_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' support representatives checked against the employees."""
+    return _foreign_key(spark, folder, "fk_customer_employee")
+
+
+def fk_invoice_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices' customers checked against the customers."""
+    return _foreign_key(spark, folder, "fk_invoice_customer")
+
+
+def fk_line_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines' invoices checked against the invoices."""
+    return _foreign_key(spark, folder, "fk_line_invoice")
+
+
+def fk_line_track(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines' tracks checked against the tracks."""
+    return _foreign_key(spark, folder, "fk_line_track")
+
+
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Every child row breaking a declared foreign key."""
     return quality.foreign_key_orphans(raw_store(spark, folder))
