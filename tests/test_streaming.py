@@ -1,5 +1,9 @@
 """Streaming jobs: results equal the batch answer over everything delivered, across batches and restarts."""
 
+import itertools
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +12,8 @@ from cratedig.sources.tables import table_path
 
 import compare
 
+_start = int(time.time())
+
 
 @pytest.fixture(scope="module")
 def arrivals(spark, data_root, tmp_path_factory):
@@ -36,16 +42,26 @@ def arrivals(spark, data_root, tmp_path_factory):
     return {"folder": folder, "root": root}
 
 
+_arrivals = itertools.count()
+
+
 def _stage(root, kind, names, dest):
-    """Copy the chosen part folders' files into the stream source folder ``dest``."""
+    """Copy the chosen part folders' files into the stream source folder ``dest``.
+
+    The file source takes files in modification-time order, so each copied
+    file is stamped a second after the one before: parts arrive in the order
+    given, even when copies land within the same clock tick.
+    """
     import shutil
 
     dest.mkdir(parents=True, exist_ok=True)
     for n in names:
-        for f in (root / kind / n).glob("*.parquet"):
+        for f in sorted((root / kind / n).glob("*.parquet")):
             target = dest / f"{n}-{f.name}"
             if not target.exists():
                 shutil.copy(f, target)
+                stamp = _start + next(_arrivals)
+                os.utime(target, (stamp, stamp))
 
 
 def _all_lines(spark, source):
