@@ -52,27 +52,27 @@ class Merges:
             self.tokens[rank] = token
         if len(self.tokens) > GAP:
             raise ValueError(f"a vocabulary can have {GAP} tokens at most")
-        self.of_byte = np.array([rank_of[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.of_byte = np.array([rank_of[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = {}
         for token, rank in rank_of.items():
             for cut in range(1, len(token)):
                 left, right = rank_of.get(token[:cut]), rank_of.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 16 | right] = rank
-        self.keys = np.array(sorted(pairs), dtype=np.int64)
-        self.ranks = np.array([pairs[k] for k in self.keys.tolist()], dtype=np.int64)
+        self.keys = np.array(sorted(pairs), dtype=np.uint32)
+        self.ranks = np.array([pairs[k] for k in self.keys.tolist()], dtype=np.int32)
         # After most merges only later ones can follow, so all places can merge at once. The rest must go one by one.
         least = np.full(len(self.tokens), NO_RANK)
-        np.minimum.at(least, self.keys >> 16, self.ranks)
-        np.minimum.at(least, self.keys & GAP, self.ranks)
+        np.minimum.at(least, self.keys >> np.uint32(16), self.ranks)
+        np.minimum.at(least, self.keys & np.uint32(GAP), self.ranks)
         self.together = least > np.arange(len(least))
         sizes = np.array([len(t) for t in self.tokens])
         self.bytes, self.starts, self.sizes = np.frombuffer(b"".join(self.tokens), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left << 16 | right
+        key = left.astype(np.uint32) << np.uint32(16) | right.astype(np.uint32)
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
+        return np.where(self.keys[at] == key, self.ranks[at], np.int32(NO_RANK))
 
 
 @functools.lru_cache(2)
@@ -88,12 +88,13 @@ class RankQueue:
         self.levels = [[0] * 4096, [0] * 64, [0]]
 
     def push(self, positions: np.ndarray, ranks: np.ndarray) -> None:
-        kept = ranks < NO_RANK
+        kept = np.flatnonzero(ranks < NO_RANK)
+        if not len(kept):
+            return
+        kept = kept[np.argsort(ranks[kept])]
         positions, ranks = positions[kept], ranks[kept]
-        order = np.argsort(ranks, kind="stable")
-        positions, ranks = positions[order], ranks[order]
-        edges = np.flatnonzero(np.diff(ranks, prepend=-1, append=-1))
-        for first, last, rank in zip(edges[:-1].tolist(), edges[1:].tolist(), ranks[edges[:-1]].tolist(), strict=True):
+        edges = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+        for first, last, rank in zip(edges[:-1], edges[1:], ranks[edges[:-1]].tolist(), strict=True):
             if rank not in self.buckets:
                 self.buckets[rank] = []
                 at = rank
@@ -116,20 +117,22 @@ class RankQueue:
             if level[at >> 6]:
                 break
             at >>= 6
-        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
+        positions = np.sort(np.concatenate(self.buckets.pop(rank)))
+        again = np.flatnonzero(positions[1:] == positions[:-1])
+        return rank, np.delete(positions, again) if len(again) else positions
 
 
 def merge_all(data: np.ndarray, limits: np.ndarray, table: Merges) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each byte string ``data[limits[i]:limits[i + 1]]``, and their offsets."""
     sizes = np.diff(limits)
     count = len(sizes)
-    ids = np.full(len(data) + count + 1, GAP, dtype=np.int64)
+    ids = np.full(len(data) + count + 1, GAP, dtype=np.int32)
     owner = np.repeat(np.arange(count), sizes)
     ids[np.arange(len(data)) + owner + 1] = table.of_byte[data]
-    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-    rank_at = np.append(table.rank(ids[:-1], ids[1:]), NO_RANK)
+    after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
+    rank_at = np.append(table.rank(ids[:-1], ids[1:]), np.int32(NO_RANK))
     queue = RankQueue()
-    queue.push(np.arange(len(ids)), rank_at)
+    queue.push(np.arange(len(ids), dtype=np.int32), rank_at)
     while entry := queue.pop():
         rank, left = entry
         left = left[rank_at[left] == rank]
@@ -143,13 +146,13 @@ def merge_all(data: np.ndarray, limits: np.ndarray, table: Merges) -> tuple[np.n
         else:
             word = np.searchsorted(limits[1:] + np.arange(1, count + 1), left)
             first = np.append(True, word[1:] != word[:-1])
-            queue.push(left[~first], np.full(np.count_nonzero(~first), rank))
+            queue.push(left[~first], np.full(np.count_nonzero(~first), rank, dtype=np.int32))
             left = left[first]
         right = after[left]
         ids[left], ids[right], rank_at[right] = rank, -1, NO_RANK
         after[left] = after[right]
         before[after[right]] = left
-        changed = np.unique(np.concatenate([left, before[left]]))
+        changed = np.concatenate([left, before[left]])
         rank_at[changed] = table.rank(ids[changed], ids[after[changed]])
         queue.push(changed, rank_at[changed])
     kept = (ids >= 0) & (ids != GAP)
@@ -242,7 +245,7 @@ def _binary(data: bytes, limits: np.ndarray) -> pa.Array:
 
 
 # Texts of a batch that are encoded together; their different pre-tokens share the merging.
-_TOGETHER = 4096
+_TOGETHER = 3072
 
 
 def encoded(spark: SparkSession, text: str | Column, ranks: bytes | None = None) -> Column:
