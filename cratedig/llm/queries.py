@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm import decontamination, language, near_copies, quality, toxicity
+from cratedig.llm import decontamination, language, near_copies, quality, search, toxicity
 from cratedig.llm.archives import read_archives, write_archives
 from cratedig.llm.byte_pairs import decoded, encoded
 from cratedig.llm.repeated_passages import remove_repeated_passages
@@ -102,3 +102,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sha2("payload", 256), F.substring_index("digest", ":", -1)).alias("payload_digest"),
         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents, by BM25, for every hundredth document taken as a query with its whole text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    queries = docs.where(F.col("doc_id") % 100 == 0).withColumnRenamed("doc_id", "query_id")
+    return search.search(docs, queries)
