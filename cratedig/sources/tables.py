@@ -9,7 +9,8 @@ declaration does not name pass through unchanged.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,6 +203,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Keep ``df`` as a Parquet table in a fresh folder while the block runs, and remove that folder after it.
+
+    For intermediate results that several actions of the block read. Nothing lazy may outlive the block.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def describe_table(df: DataFrame) -> DataFrame:
     """The columns of a table as ``(ordinal, column_name, data_type)``."""
     spark = df.sparkSession
