@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from cratedig.llm import decontamination, near_copies, repeated_passages, toxicity
 from cratedig.llm.byte_pairs import decoded, encoded
+from cratedig.llm.queries import with_labels
 from cratedig.sources.tables import table_path, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(with_labels(docs.select("doc_id", "text"), labels))
     return docs.where(toxicity.score(docs, model) < 0.5)
 
 

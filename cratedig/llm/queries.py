@@ -12,6 +12,9 @@ from cratedig.llm.repeated_passages import remove_repeated_passages
 from cratedig.llm.token_counts import token_count
 from cratedig.sources.tables import table_path, work_folder
 
+# Labels of 16 bytes each that every executor can hold.
+BROADCAST_LABELS = 2_000_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -22,6 +25,12 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a label; texts are only shuffled if there are too many labels to broadcast."""
+    few = labels.count() <= BROADCAST_LABELS
+    return docs.join(F.broadcast(labels) if few else labels, "doc_id")
+
+
 def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
@@ -33,7 +42,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = _fold(5) == 0
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit(with_labels(docs.where(~held_out), labels))
     return _predictions(docs, held_out, toxicity.score(docs, model))
 
 
@@ -42,7 +51,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = _fold(3) == 1
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    weights = quality.fit(docs.where(~held_out).join(labels, "doc_id"))
+    weights = quality.fit(with_labels(docs.where(~held_out), labels))
     return _predictions(docs, held_out, quality.score(docs, weights))
 
 

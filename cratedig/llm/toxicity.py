@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.llm.text import mix, sums_by, words
-from cratedig.sources.tables import checkpoint_folder
+from cratedig.sources.tables import stored
 
 DISCOUNT = 0.75
 # The share of a toxic text's words that the toxic model is taken to account for.
@@ -127,7 +127,6 @@ def fit(
     ``min_share`` of all that were counted.
     """
     spark = labelled.sparkSession
-    checkpoint_folder(spark)
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isin(0, 1)
     )
@@ -139,10 +138,10 @@ def fit(
         once = np.unique(hashes ^ mix(of_text.astype(np.uint64)), return_index=True)[1]
         return hashes[once], of_text[once]
 
-    counted = _count(rows.where(part != 0), all_words).checkpoint()
-    total = counted.agg(F.sum(F.col("toxic") + F.col("plain"))).first()[0] or 0
-    often = F.col("toxic") + F.col("plain") >= max(min_count, total * min_share)
-    vocabulary = np.sort(_columns(counted.where(often).select("key"))[0].view(np.uint64))
+    often = F.col("toxic") + F.col("plain")
+    with stored(_count(rows.where(part != 0), all_words), "word-counts") as counted:
+        least = max(min_count, (counted.agg(F.sum(often)).first()[0] or 0) * min_share)
+        vocabulary = np.sort(_columns(counted.where(often >= least).select("key"))[0].view(np.uint64))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def known_pairs(texts):
@@ -150,8 +149,9 @@ def fit(
         after = _after_known(ids, offsets)
         return _pair_keys(ids, after), np.searchsorted(offsets, after, side="right") - 1
 
-    pairs = _count(rows.where(part != 0), known_pairs).checkpoint()
-    model = _compile(vocabulary, pairs, pairs.where(often))
+    with stored(_count(rows.where(part != 0), known_pairs), "pair-counts") as pairs:
+        least = max(min_count, (pairs.agg(F.sum(often)).first()[0] or 0) * min_share)
+        model = _compile(vocabulary, pairs, pairs.where(often >= least))
     shared.unpersist()
 
     held = rows.where(part == 0)
