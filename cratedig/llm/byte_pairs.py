@@ -163,7 +163,11 @@ def merge_all(data: np.ndarray, limits: np.ndarray, table: Merges) -> tuple[np.n
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of all ranges ``start:start + size``, one range after another."""
     ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+    total = ends[-1] if len(ends) else 0
+    kind = np.int32 if total < 1 << 31 and (not len(starts) or starts.max() < 1 << 30) else np.int64
+    out = np.repeat((starts - ends + sizes).astype(kind), sizes)
+    out += np.arange(total, dtype=kind)
+    return out
 
 
 def pre_tokens(points: np.ndarray, limits: np.ndarray, blanks: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -240,12 +244,31 @@ def decode(ids: np.ndarray, table: Merges) -> bytes:
     return table.bytes[gather(table.starts[ids], table.sizes[ids])].tobytes()
 
 
-def _binary(data: bytes, limits: np.ndarray) -> pa.Array:
+def _binary(data: bytearray, limits: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(limits) - 1, [None, pa.py_buffer(limits.astype(np.int32)), pa.py_buffer(data)])
 
 
+def _encoded_batch(values: pa.Array, table: Merges) -> pa.Array:
+    data, sizes = bytearray(), [np.zeros(1, dtype=np.int64)]
+    for n in range(0, len(values), _TOGETHER):
+        ids, limits = encode(values[n:n + _TOGETHER].to_pylist(), table)
+        data += memoryview(ids.astype("<u4", copy=False)).cast("B")
+        sizes.append(np.diff(limits) * 4)
+    return _binary(data, np.cumsum(np.concatenate(sizes)))
+
+
+def _decoded_batch(values: pa.Array, table: Merges) -> pa.Array:
+    data, sizes = bytearray(), [0]
+    for value in values:
+        packed = value.as_buffer() if value.is_valid else b""
+        text = decode(np.frombuffer(packed, dtype="<u4"), table)
+        data += text
+        sizes.append(len(text))
+    return _binary(data, np.cumsum(sizes))
+
+
 # Texts of a batch that are encoded together; their different pre-tokens share the merging.
-_TOGETHER = 3072
+_TOGETHER = 2048
 
 
 def encoded(spark: SparkSession, text: str | Column, ranks: bytes | None = None) -> Column:
@@ -254,11 +277,7 @@ def encoded(spark: SparkSession, text: str | Column, ranks: bytes | None = None)
 
     @F.arrow_udf("binary")
     def pack(values: pa.Array) -> pa.Array:
-        parts = []
-        for i in range(0, len(values), _TOGETHER):
-            ids, limits = encode(values[i:i + _TOGETHER].to_pylist(), merges(shared.value))
-            parts.append(_binary(ids.astype("<u4").tobytes(), limits * 4))
-        return pa.concat_arrays(parts) if parts else pa.array([], type=pa.binary())
+        return _encoded_batch(values, merges(shared.value))
 
     return pack(text)
 
@@ -269,7 +288,6 @@ def decoded(spark: SparkSession, ids: str | Column, ranks: bytes | None = None)
 
     @F.arrow_udf("binary")
     def unpack(values: pa.Array) -> pa.Array:
-        table = merges(shared.value)
-        return pa.array([decode(np.frombuffer(v or b"", dtype="<u4"), table) for v in values.to_pylist()], type=pa.binary())
+        return _decoded_batch(values, merges(shared.value))
 
     return unpack(ids)

@@ -57,7 +57,9 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     points, size = np.concatenate(distinct), np.concatenate(sizes)
     starts = np.cumsum(size) - size
     known, at = np.unique(run_hashes(points, starts, starts + size), return_index=True)
-    starts, ends, word = starts[at], starts[at] + size[at], np.arange(len(at))
+    points, size = points[gather(starts[at], size[at])], size[at]
+    ends, word = np.cumsum(size), np.arange(len(at))
+    starts = ends - size
     slots, of_word = [(known % np.uint64(SLOTS)).astype(np.int64)], [word]
 
     def add(kind: int, begin: np.ndarray, end: np.ndarray, owner: np.ndarray) -> None:

@@ -16,6 +16,8 @@ import numpy as np
 
 # Texts are handled in slices of about this many characters, which bounds a task's memory.
 SLICE_CHARS = 1 << 20
+# Characters for which the numbers that hash them are kept; a block ends with the run that its last start has.
+_BLOCK = SLICE_CHARS + (1 << 16)
 
 SPACE, OTHER, LETTER, NUMBER = 0, 1, 2, 3
 
@@ -68,11 +70,18 @@ def codes(text: str) -> np.ndarray:
 
 
 def run_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run ``points[start:end]``; runs are in order and don't overlap."""
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    size = 1 << max(20, int(len(points) - 1).bit_length())
-    up, down = _powers(size)
+    """A 64-bit hash of each run ``points[start:end]``; the starts must be in order."""
+    out = np.zeros(len(starts), dtype=np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(points) + SLICE_CHARS, SLICE_CHARS)).tolist()
+    for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+        if first < last:
+            low, high = starts[first], ends[first:last].max()
+            out[first:last] = _block_hashes(points[low:high], starts[first:last] - low, ends[first:last] - low)
+    return out
+
+
+def _block_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    up, down = _powers(_BLOCK) if len(points) < _BLOCK else _powers.__wrapped__(len(points) + 1)
     sums = np.zeros(len(points) + 1, dtype=np.uint64)
     np.cumsum((points.astype(np.uint64) + np.uint64(1)) * up[:len(points)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -198,7 +198,7 @@ def token_count(spark: SparkSession, text: str | Column, tokenizer: str | None =
 
     @F.arrow_udf("long")
     def counted(values: pa.Array) -> pa.Array:
-        machine, step = transducer(shared.value), 4096
+        machine, step = transducer(shared.value), 2048
         parts = [count_tokens(values[n:n + step].to_pylist(), machine) for n in range(0, len(values), step)]
         return pa.array(np.concatenate(parts) if parts else [], type=pa.int64())
 

@@ -30,6 +30,8 @@ from cratedig.sources.tables import stored
 DISCOUNT = 0.75
 # The share of a toxic text's words that the toxic model is taken to account for.
 TOXIC_SHARE = 0.01
+# Texts that a task scores at a time.
+_TOGETHER = 1024
 
 
 @dataclass(frozen=True)
@@ -210,7 +212,8 @@ def _calibrate(evidence: np.ndarray, label: np.ndarray) -> dict[str, float]:
 def _udf(model, method: str):
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(getattr(model.value, method)(texts.to_pylist()), type=pa.float64())
+        parts = [getattr(model.value, method)(texts[n:n + _TOGETHER].to_pylist()) for n in range(0, len(texts), _TOGETHER)]
+        return pa.array(np.concatenate(parts) if parts else [], type=pa.float64())
 
     return scored
 
