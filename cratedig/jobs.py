@@ -61,7 +61,7 @@ def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_album(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the album table: ordinal, name and SQL type."""
-    return describe_table(raw_store(spark, folder).album)
+    return describe_table(read_table(spark, folder, "album", validate=True))
 
 
 def delete_playlists(spark: SparkSession, folder: str) -> DataFrame:
@@ -561,3 +561,21 @@ def sales_fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
         spark, _files(folder, "invoice_line"), table_path(folder, "invoice"), table_path(folder, "track"),
         work_folder(spark, "stream-fact"),
     )
+
+
+def city_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue and growth per home city in the top ten countries."""
+    s = clean_store(spark, folder)
+    return geography.city_revenue_growth(_fact(s), s.store_customer)
+
+
+def sales_by_media_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of each media type in the USA."""
+    s = clean_store(spark, folder)
+    return products.sales_by_media_type(_fact(s), s.media_type)
+
+
+def support_rep_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """What each support representative's customers spend, and how many are at risk."""
+    s = clean_store(spark, folder)
+    return risk.support_rep_portfolio(_fact(s), s.store_customer, s.employee)

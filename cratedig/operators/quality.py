@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from cratedig.sources.tables import Store, checkpoint_folder
+from cratedig.functions import graph
+from cratedig.sources.tables import Store
 
 
 class ForeignKeyViolation(RuntimeError):
@@ -138,7 +139,8 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
 
 def label_counts_ignore_case(df: DataFrame, label: str, key: str) -> DataFrame:
     """Ids and spellings per label, comparing labels lower-cased and without trailing spaces."""
-    norm = F.rtrim(F.lower(F.col(label)))
+    # Lower-casing a whole text gives these two letters other forms than they have alone.
+    norm = F.rtrim(F.lower(F.translate(F.col(label), "Σİ", "σi")))
     return df.groupBy(norm.alias("name_key")).agg(
         F.count_distinct(key).alias("cnt"), F.count_distinct(label).alias("spellings")
     )
@@ -165,35 +167,17 @@ def contact_keys(customer: DataFrame) -> DataFrame:
     return email.unionByName(phone).where(F.col("key").isNotNull() & F.col("customer_id").isNotNull()).distinct()
 
 
-def connected_components(pairs: DataFrame, node: str = "customer_id", key: str = "key",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(pairs: DataFrame, node: str = "customer_id", key: str = "key") -> DataFrame:
     """Label each node with the smallest node reachable through shared keys.
 
-    The graph is bipartite (nodes and keys) and held as one row per
-    (node, key) pair, so a key shared by many nodes is a star, never all pairs.
-    Each round moves the smallest label from nodes to keys and back with two
-    grouped minimums; the loop stops when no label changes. Every round is
-    checkpointed to cut the lineage.
+    Each node is linked to the least node of each of its keys, so a key shared by many nodes is a star and
+    never all pairs.
     """
-    checkpoint_folder(pairs.sparkSession)
-    labels = pairs.groupBy(node).agg(F.min(node).alias("label"))  # each node starts as itself
-    edges = pairs.select(node, key).checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
-        new = (
-            edges.join(key_min, key)
-            .groupBy(node)
-            .agg(F.min("klabel").alias("label"))
-            .join(labels.withColumnRenamed("label", "old"), node)
-            .select(node, F.least("label", "old").alias("label"), "old")
-            .checkpoint(eager=True)
-        )
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select(node, "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    least = pairs.groupBy(key).agg(F.min(node).alias("least"))
+    found = graph.connected_components(pairs.join(least, key), node, "least")
+    return pairs.select(node).distinct().join(found, F.col(node) == F.col("node"), "left").select(
+        node, F.coalesce("component", node).alias("label")
+    )
 
 
 def customer_duplicate_clusters(customer: DataFrame) -> DataFrame:

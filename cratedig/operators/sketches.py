@@ -6,32 +6,19 @@ carries one small state per group and task instead of raw rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this estimate a country's buyers are counted exactly.
-EXACT_BELOW = 200
-
-
-def approx_distinct_buyers_by_country(invoice: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct buyers per billing country (HyperLogLog++), exact for small countries.
+def approx_distinct_buyers_by_country(invoice: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct buyers per billing country, from one theta sketch each.
 
-    Countries whose estimate is under ``exact_below`` are recounted exactly
-    from their own rows only, so small counts are never off by one.
+    A sketch keeps ``2 ** log_entries`` hashes. It counts exactly until it is full, and then with a standard
+    error of about one part in the square root of that number.
     """
-    buyers = invoice.select("billing_country", "customer_id").where(F.col("customer_id").isNotNull())
-    est = invoice.groupBy("billing_country").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")
-    )
-    small = est.where(F.col("approx_buyers") < exact_below).select("billing_country")
-    exact = (
-        buyers.join(small, buyers["billing_country"].eqNullSafe(small["billing_country"]), "left_semi")
-        .groupBy("billing_country")
-        .agg(F.count_distinct("customer_id").cast("double").alias("exact_buyers"))
-    )
-    return est.join(exact, est["billing_country"].eqNullSafe(exact["billing_country"]), "left").select(
-        est["billing_country"], F.coalesce("exact_buyers", "approx_buyers").alias("approx_buyers")
-    )
+    sketch = F.theta_sketch_agg("customer_id", log_entries)
+    return invoice.groupBy("billing_country").agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_buyers"))
 
 
 def approx_invoice_value_quantiles(invoice_line: DataFrame, invoice: DataFrame, accuracy: int = 20000) -> DataFrame:
@@ -52,16 +39,14 @@ def approx_invoice_value_quantiles(invoice_line: DataFrame, invoice: DataFrame,
     )
 
 
-def heavy_hitter_tracks(invoice_line: DataFrame, share: float = 0.01) -> DataFrame:
-    """Tracks named on at least ``share`` of all invoice lines, with their line counts.
+def heavy_hitter_tracks(invoice_line: DataFrame, share: float = 0.01, tracked: int = 16_384) -> DataFrame:
+    """Tracks named on at least ``share`` of all invoice lines, with their estimated line counts.
 
-    The per-track counts are combined map-side, so the shuffle carries one
-    counter per track and task; the total comes from the same aggregate. The
-    counts are exact, which satisfies any error bound on the estimate.
+    One pass: a frequent-items sketch follows at most ``tracked`` tracks while the lines are counted. An
+    estimate is off by at most about ``3.5 / tracked`` of all lines.
     """
-    counts = invoice_line.groupBy("track_id").agg(F.count(F.lit(1)).alias("lines"))
-    n = counts.agg(F.sum("lines")).scalar()
-    return (
-        counts.where(F.col("lines") >= F.lit(share) * n)
-        .select("track_id", F.col("lines").cast("double").alias("est_lines"))
+    most = F.call_function("approx_top_k", F.col("track_id"), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    found = invoice_line.agg(F.count(F.lit(1)).alias("lines"), most.alias("most"))
+    return found.select("lines", F.inline("most")).where(F.col("count") >= F.lit(share) * F.col("lines")).select(
+        F.col("item").alias("track_id"), F.col("count").cast("double").alias("est_lines")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.functions.columns import revenue
+from cratedig.functions.columns import MONEY, revenue
 from cratedig.plans.geography import country_customer_averages, country_sales_rank, entry_city_per_country
 from cratedig.plans.risk import risk_by_country
 
@@ -24,8 +24,10 @@ def revenue_rollup_year_genre_country(fact: DataFrame, genre: DataFrame) -> Data
         F.struct(F.col("g_id").alias("genre_id"), "genre_name").alias("genre"),
         "billing_country", "unit_price", "quantity",
     )
-    rolled = rows.rollup("years", "genre", "billing_country").agg(
-        F.grouping_id().alias("gid"), revenue().alias("revenue"), F.count(F.lit(1)).alias("lines")
+    # The rollup copies each of its rows once a level, so it starts from sums rather than from lines.
+    summed = rows.groupBy("years", "genre", "billing_country").agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    rolled = summed.rollup("years", "genre", "billing_country").agg(
+        F.grouping_id().alias("gid"), F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("lines").alias("lines")
     )
     level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)
     return rolled.select(

@@ -27,6 +27,12 @@ from cratedig.sources.tables import (
 )
 
 
+def _apart(source: str, target: str) -> None:
+    """Refuse to overwrite the tables that a job reads."""
+    if source.removeprefix("file://").rstrip("/") == target.removeprefix("file://").rstrip("/"):
+        raise ValueError(f"the target must not be the source: {source}")
+
+
 def ingest_store_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read the raw tables with their declared schemas and write each as a typed snapshot.
 
@@ -34,6 +40,7 @@ def ingest_store_tables(spark: SparkSession, source: str, target: str) -> DataFr
     read, rows with a NULL key and rows repeating a key, taken from the
     written snapshot.
     """
+    _apart(source, target)
     Store.read(spark, source, validate=True).write(target)
     return ingest_summary(Store.read(spark, target, validate=True))
 
@@ -51,7 +58,8 @@ def clean_store_snapshot(spark: SparkSession, source: str, target: str) -> DataF
     Returns per table the rows read and written and the written rows whose
     values differ from their input row.
     """
-    raw = Store.read(spark, source)
+    _apart(source, target)
+    raw = Store.read(spark, source, validate=True)
     rules: dict[str, Callable[[DataFrame], DataFrame]] = {
         "playlist": cleaning.delete_playlists,
         "track": lambda t: cleaning.fill_composer(cleaning.normalize_composer(t)),
@@ -77,11 +85,12 @@ def clean_store_snapshot(spark: SparkSession, source: str, target: str) -> DataF
 def sales_fact_build(spark: SparkSession, snapshot: str, target: str) -> DataFrame:
     """Write the sales fact from a cleaned snapshot, partitioned by sale year, and read it back.
 
-    Overwriting the whole table makes a rerun replace, never append.
+    Overwriting the whole table makes a rerun replace, never append. Rows are brought together by year, and
+    adaptive execution splits a large year over several tasks and files.
     """
     store = Store.read(spark, snapshot)
     fact = facts.with_sale_year(facts.sales_fact(store))
-    write_snapshot(fact.repartition("sale_year"), target, partition_by=["sale_year"])
+    write_snapshot(fact.hint("rebalance", "sale_year"), target, partition_by=["sale_year"])
     return read_fact(spark, target)
 
 

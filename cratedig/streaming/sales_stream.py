@@ -28,7 +28,7 @@ from cratedig.functions.columns import MONEY, line_amount
 from cratedig.plans.facts import FACT_COLUMNS
 from cratedig.sources.tables import SCHEMAS
 
-LATENESS = "180 days"
+LATENESS = "184 days"  # the longest six months
 
 
 def table_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
