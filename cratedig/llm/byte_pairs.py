@@ -254,6 +254,7 @@ def _encoded_batch(values: pa.Array, table: Merges) -> pa.Array:
         ids, limits = encode(values[n:n + _TOGETHER].to_pylist(), table)
         data += memoryview(ids.astype("<u4", copy=False)).cast("B")
         sizes.append(np.diff(limits) * 4)
+        pa.default_memory_pool().release_unused()
     return _binary(data, np.cumsum(np.concatenate(sizes)))
 
 
@@ -268,7 +269,7 @@ def _decoded_batch(values: pa.Array, table: Merges) -> pa.Array:
 
 
 # Texts of a batch that are encoded together; their different pre-tokens share the merging.
-_TOGETHER = 2048
+_TOGETHER = 1792
 
 
 def encoded(spark: SparkSession, text: str | Column, ranks: bytes | None = None) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions.graph import connected_components
-from cratedig.llm.text import mix, run_hashes, words
+from cratedig.llm.text import in_parts, mix, run_hashes, words
 from cratedig.sources.tables import checkpoint_folder
 
 RUN = 5
@@ -209,8 +209,11 @@ def _links_in_open_groups(led: DataFrame, texts: DataFrame, similarity: float) -
 
     @F.arrow_udf("array<int>")  # half of each hash is enough to tell the runs of two texts apart
     def runs_of(values: pa.Array) -> pa.Array:
-        runs, limits = labelled_runs([t or "" for t in values.to_pylist()])
-        return pa.ListArray.from_arrays(pa.array(limits, type=pa.int32()), pa.array(runs.astype(np.uint32).view(np.int32)))
+        def convert(part: list[str | None]) -> pa.Array:
+            runs, limits = labelled_runs([t or "" for t in part])
+            return pa.ListArray.from_arrays(pa.array(limits, type=pa.int32()), pa.array(runs.astype(np.uint32).view(np.int32)))
+
+        return in_parts(values, convert)
 
     runs = texts.join(unsettled.select(F.col("first").alias("id")).distinct(), "id").select(
         F.col("id").alias("first"), runs_of("text").alias("runs")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import LETTER, SPACE, blocks, char_classes, mix, run_hashes, upper_case
+from cratedig.llm.text import LETTER, SPACE, blocks, char_classes, in_parts, mix, run_hashes, upper_case
 
 SLOTS = 1 << 18
 # The slot of the intercept; n-grams use the others.
@@ -138,6 +138,6 @@ def score(df: DataFrame, weights: np.ndarray, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(probabilities(texts.to_pylist(), shared.value))
+        return in_parts(texts, lambda t: pa.array(probabilities(t, shared.value), type=pa.float64()))
 
     return scored(F.col(text))

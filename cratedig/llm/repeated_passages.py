@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import SPACE, char_classes, codes, mix, run_hashes, runs, slices, upper_case
+from cratedig.llm.text import SPACE, char_classes, codes, in_parts, mix, run_hashes, runs, slices, upper_case
 from cratedig.sources.tables import checkpoint_folder
 
 SENTENCES = 3
@@ -91,9 +91,12 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
 
     @F.arrow_udf("array<struct<at: int, run: long>>")
     def hashed(values: pa.Array) -> pa.Array:
-        at, found, limits = sentence_runs([t or "" for t in values.to_pylist()])
-        places = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(found.view(np.int64))], names=["at", "run"])
-        return pa.ListArray.from_arrays(pa.array(limits, type=pa.int32()), places)
+        def convert(part: list[str | None]) -> pa.Array:
+            at, found, limits = sentence_runs([t or "" for t in part])
+            places = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(found.view(np.int64))], names=["at", "run"])
+            return pa.ListArray.from_arrays(pa.array(limits, type=pa.int32()), places)
+
+        return in_parts(values, convert)
 
     @F.arrow_udf("string")
     def cut(values: pa.Array, repeated: pa.Array) -> pa.Array:

@@ -10,9 +10,10 @@ from __future__ import annotations
 import functools
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Texts are handled in slices of about this many characters, which bounds a task's memory.
 SLICE_CHARS = 1 << 20
@@ -93,6 +94,11 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
+def in_parts(values: pa.Array, convert: Callable[[list], pa.Array], size: int = 1024) -> pa.Array:
+    """The results of ``convert`` for a batch that is taken a part at a time, which bounds a task's memory."""
+    return pa.concat_arrays([convert(values[n:n + size].to_pylist()) for n in range(0, max(len(values), 1), size)])
+
+
 def slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts that hold about ``chars`` characters; a longer text is alone."""
     first, total = 0, 0

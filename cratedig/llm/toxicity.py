@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import mix, sums_by, words
+from cratedig.llm.text import in_parts, mix, sums_by, words
 from cratedig.sources.tables import stored
 
 DISCOUNT = 0.75
 # The share of a toxic text's words that the toxic model is taken to account for.
 TOXIC_SHARE = 0.01
-# Texts that a task scores at a time.
-_TOGETHER = 1024
+# Texts whose words a task counts at a time.
+_COUNTED = 3072
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,10 @@ def _count(labelled: DataFrame, keys) -> DataFrame:
 
     def partial(batches):
         for batch in batches:
-            found, of_text = keys(batch.column(0).to_pylist())
-            yield _counts_by_class(found, batch.column(1).to_numpy(zero_copy_only=False).astype(bool)[of_text])
+            for n in range(0, len(batch), _COUNTED):
+                part = batch.slice(n, _COUNTED)
+                found, of_text = keys(part.column(0).to_pylist())
+                yield _counts_by_class(found, part.column(1).to_numpy(zero_copy_only=False).astype(bool)[of_text])
 
     return (
         labelled.mapInArrow(partial, "key long, toxic long, plain long")
@@ -212,8 +214,7 @@ def _calibrate(evidence: np.ndarray, label: np.ndarray) -> dict[str, float]:
 def _udf(model, method: str):
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        parts = [getattr(model.value, method)(texts[n:n + _TOGETHER].to_pylist()) for n in range(0, len(texts), _TOGETHER)]
-        return pa.array(np.concatenate(parts) if parts else [], type=pa.float64())
+        return in_parts(texts, lambda t: pa.array(getattr(model.value, method)(t), type=pa.float64()))
 
     return scored
 
