@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import LETTER, NUMBER, OTHER, SPACE, char_classes, codes, run_hashes, slices
+from cratedig.llm.text import LETTER, NUMBER, OTHER, SPACE, char_classes, codes, run_hashes, send_fewer_rows, slices
 
 NO_RANK = 1 << 30
 # Stands between pre-tokens in the list and is part of no pair.
@@ -249,13 +249,9 @@ def _binary(data: bytearray, limits: np.ndarray) -> pa.Array:
 
 
 def _encoded_batch(values: pa.Array, table: Merges) -> pa.Array:
-    data, sizes = bytearray(), [np.zeros(1, dtype=np.int64)]
-    for n in range(0, len(values), _TOGETHER):
-        ids, limits = encode(values[n:n + _TOGETHER].to_pylist(), table)
-        data += memoryview(ids.astype("<u4", copy=False)).cast("B")
-        sizes.append(np.diff(limits) * 4)
-        pa.default_memory_pool().release_unused()
-    return _binary(data, np.cumsum(np.concatenate(sizes)))
+    """The packed ids of a batch; its different pre-tokens share the merging."""
+    ids, limits = encode(values.to_pylist(), table)
+    return _binary(bytearray(memoryview(ids.astype("<u4", copy=False)).cast("B")), limits * 4)
 
 
 def _decoded_batch(values: pa.Array, table: Merges) -> pa.Array:
@@ -268,12 +264,9 @@ def _decoded_batch(values: pa.Array, table: Merges) -> pa.Array:
     return _binary(data, np.cumsum(sizes))
 
 
-# Texts of a batch that are encoded together; their different pre-tokens share the merging.
-_TOGETHER = 1792
-
-
 def encoded(spark: SparkSession, text: str | Column, ranks: bytes | None = None) -> Column:
     """A column with the ids of each text, packed as little-endian unsigned 32-bit integers."""
+    send_fewer_rows(spark)
     shared = spark.sparkContext.broadcast(ranks or default_ranks())
 
     @F.arrow_udf("binary")
@@ -285,6 +278,7 @@ def encoded(spark: SparkSession, text: str | Column, ranks: bytes | None = None)
 
 def decoded(spark: SparkSession, ids: str | Column, ranks: bytes | None = None) -> Column:
     """A column with the bytes that packed ids stand for."""
+    send_fewer_rows(spark)
     shared = spark.sparkContext.broadcast(ranks or default_ranks())
 
     @F.arrow_udf("binary")

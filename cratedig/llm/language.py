@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.llm.byte_pairs import gather
-from cratedig.llm.text import LETTER, blocks, char_classes, mix, run_hashes, runs
+from cratedig.llm.text import LETTER, blocks, char_classes, mix, run_hashes, runs, send_fewer_rows
 
 SLOTS = 1 << 16
 UNKNOWN = "und"
@@ -192,6 +192,7 @@ def text_languages(texts: list[str | None], chain: Chain) -> tuple[np.ndarray, n
 
 def predict(df: DataFrame, chain: Chain, text: str = "text") -> Column:
     """A column with each text's language and score, as a struct ``(lang_pred, score)``."""
+    send_fewer_rows(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(chain)
 
     @F.arrow_udf("lang_pred string, score double")

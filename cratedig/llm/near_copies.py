@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions.graph import connected_components
-from cratedig.llm.text import in_parts, mix, run_hashes, words
+from cratedig.llm.text import in_parts, mix, run_hashes, send_fewer_rows, words
 from cratedig.sources.tables import checkpoint_folder
 
 RUN = 5
@@ -133,6 +133,7 @@ def near_copy_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     documents. ``same_words`` is the number of documents with the same words, the document included.
     """
     checkpoint_folder(docs.sparkSession)
+    send_fewer_rows(docs.sparkSession)
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     sketched = _sketched(texts).dropDuplicates(["id"]).checkpoint()
     same = sketched.groupBy("key_1", "key_2").agg(

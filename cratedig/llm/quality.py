@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import LETTER, SPACE, blocks, char_classes, in_parts, mix, run_hashes, upper_case
+from cratedig.llm.text import LETTER, SPACE, blocks, char_classes, in_parts, mix, run_hashes, send_fewer_rows, upper_case
 
 SLOTS = 1 << 18
 # The slot of the intercept; n-grams use the others.
@@ -134,6 +134,7 @@ def probabilities(texts: list[str | None], weights: np.ndarray) -> np.ndarray:
 
 def score(df: DataFrame, weights: np.ndarray, text: str = "text") -> Column:
     """A column with the probability, from 0 to 1, that each text is of good quality."""
+    send_fewer_rows(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     @F.arrow_udf("double")

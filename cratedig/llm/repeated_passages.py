@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import SPACE, char_classes, codes, in_parts, mix, run_hashes, runs, slices, upper_case
+from cratedig.llm.text import SPACE, char_classes, codes, in_parts, mix, run_hashes, runs, send_fewer_rows, slices, upper_case
 from cratedig.sources.tables import checkpoint_folder
 
 SENTENCES = 3
@@ -88,6 +88,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     All columns and rows stay; a text of which nothing is left becomes empty.
     """
     checkpoint_folder(docs.sparkSession)
+    send_fewer_rows(docs.sparkSession)
 
     @F.arrow_udf("array<struct<at: int, run: long>>")
     def hashed(values: pa.Array) -> pa.Array:

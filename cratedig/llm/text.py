@@ -14,12 +14,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Texts are handled in slices of about this many characters, which bounds a task's memory.
 SLICE_CHARS = 1 << 20
 # Characters for which the numbers that hash them are kept; a block ends with the run that its last start has.
 _BLOCK = SLICE_CHARS + (1 << 16)
 
+BATCH_ROWS = 2048
+
 SPACE, OTHER, LETTER, NUMBER = 0, 1, 2, 3
 
 _PRIME = 0x9E3779B97F4A7C15 | 1
@@ -94,6 +97,13 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
+def send_fewer_rows(spark: SparkSession) -> None:
+    """From now on, let the session send Python at most ``BATCH_ROWS`` rows at a time; its default suits short rows."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def in_parts(values: pa.Array, convert: Callable[[list], pa.Array], size: int = 1024) -> pa.Array:
     """The results of ``convert`` for a batch that is taken a part at a time, which bounds a task's memory."""
     return pa.concat_arrays([convert(values[n:n + size].to_pylist()) for n in range(0, max(len(values), 1), size)])

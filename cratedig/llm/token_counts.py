@@ -30,7 +30,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.llm.byte_pairs import gather, pre_tokens
-from cratedig.llm.text import codes, run_hashes, slices
+from cratedig.llm.text import codes, run_hashes, send_fewer_rows, slices
 
 WORD_END = "</w>"
 # Bytes of a chunk.
@@ -194,6 +194,7 @@ def count_tokens(texts: list[str | None], machine: Transducer) -> np.ndarray:
 
 def token_count(spark: SparkSession, text: str | Column, tokenizer: str | None = None) -> Column:
     """A column with the number of tokens of each text, without any that mark its begin or end."""
+    send_fewer_rows(spark)
     shared = spark.sparkContext.broadcast(tokenizer or default_tokenizer())
 
     @F.arrow_udf("long")

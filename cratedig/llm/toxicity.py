@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.text import in_parts, mix, sums_by, words
+from cratedig.llm.text import in_parts, mix, send_fewer_rows, sums_by, words
 from cratedig.sources.tables import stored
 
 DISCOUNT = 0.75
@@ -131,6 +131,7 @@ def fit(
     ``min_share`` of all that were counted.
     """
     spark = labelled.sparkSession
+    send_fewer_rows(spark)
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isin(0, 1)
     )
@@ -221,4 +222,5 @@ def _udf(model, method: str):
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
     """A column with the probability, from 0 to 1, that each text is toxic."""
+    send_fewer_rows(df.sparkSession)
     return _udf(df.sparkSession.sparkContext.broadcast(model), "probability")(F.col(text))
