@@ -30,6 +30,7 @@ GAP = (1 << 16) - 1
 # What an apostrophe takes from the letters after it.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _TEXT_END = 9
+SLOT_BITS = 21
 
 
 def read_ranks(path: str) -> bytes:
@@ -61,6 +62,11 @@ class Merges:
                     pairs[left << 16 | right] = rank
         self.keys = np.array(sorted(pairs), dtype=np.uint32)
         self.ranks = np.array([pairs[k] for k in self.keys.tolist()], dtype=np.int32)
+        # Most pairs don't merge, and a slot of their own or an empty one tells so at once.
+        slot = self._slot(self.keys)
+        self.at = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
+        self.at[slot] = np.arange(len(slot))
+        self.crowded = np.bincount(slot, minlength=1 << SLOT_BITS) > 1
         # After most merges only later ones can follow, so all places can merge at once. The rest must go one by one.
         least = np.full(len(self.tokens), NO_RANK)
         np.minimum.at(least, self.keys >> np.uint32(16), self.ranks)
@@ -71,8 +77,18 @@ class Merges:
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.uint32) << np.uint32(16) | right.astype(np.uint32)
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.ranks[at], np.int32(NO_RANK))
+        slot = self._slot(key)
+        at = self.at[slot]
+        found = np.where((at >= 0) & (self.keys[at] == key), self.ranks[at], np.int32(NO_RANK))
+        more = np.flatnonzero(self.crowded[slot])  # the few whose slot holds several pairs
+        if len(more):
+            at = np.minimum(np.searchsorted(self.keys, key[more]), len(self.keys) - 1)
+            found[more] = np.where(self.keys[at] == key[more], self.ranks[at], np.int32(NO_RANK))
+        return found
+
+    @staticmethod
+    def _slot(key: np.ndarray) -> np.ndarray:
+        return (key * np.uint32(2654435769)) >> np.uint32(32 - SLOT_BITS)
 
 
 @functools.lru_cache(2)
