@@ -1,15 +1,17 @@
-"""Removal of passages that occur again elsewhere, found as runs of neighbouring sentences.
+"""Removal of passages that occur again elsewhere, found as runs of neighbouring parts of a text.
 
-A text is cut into sentences, every run of three neighbouring sentences is hashed, and all runs meet in one
-aggregation. The first place of a run, by document id and position, keeps it. Everywhere else the
-sentences that it covers are removed.
+A text is cut into parts. From each part on, the parts that together have at least twenty words make a run,
+and all runs meet in one aggregation. The first place of a run, by document id and position, keeps it.
+Everywhere else the parts that it covers are removed.
 
-A sentence, or part of a long one, starts after a punctuation mark, a line break, or where a capitalised
-word follows one in lower case, as it does where a passage was pasted in mid-sentence. A part of fewer than
-four words belongs to the one after it. All this depends on nearby words alone, so a passage is cut alike
-wherever it stands. Runs of fewer than twenty words are common phrases and notices, and may repeat.
+A part may start anywhere, best after a punctuation mark, a line break, or where a capitalised word follows
+one in lower case, as it does where a passage was pasted in mid-sentence. Of any ten neighbouring words of a
+text, the one that ranks first starts a part: such a word if there is one, and the one with the least hash
+among equals. So parts are short whether marks are dense, rare or missing, and as ranks depend on nearby words
+alone, a passage is cut alike wherever it stands. Any passage of fifty words has a whole run inside.
+Fewer than twenty words are common phrases and notices, and may repeat.
 
-A null or empty text, a text of fewer than three sentences and a text with a null id stay as they are. Rows
+A null or empty text, a text of fewer than twenty words and a text with a null id stay as they are. Rows
 that repeat both id and text count as one document.
 """
 
@@ -23,62 +25,63 @@ from pyspark.sql import functions as F
 from cratedig.llm.text import SPACE, char_classes, codes, in_parts, mix, run_hashes, runs, send_fewer_rows, slices, upper_case
 from cratedig.sources.tables import checkpoint_folder
 
-SENTENCES = 3
-LEAST_WORDS = 4
 LEAST_RUN_WORDS = 20
+# Neighbouring words of which at least one starts a part. A passage of 3 * WINDOW + LEAST_RUN_WORDS words has a run inside.
+WINDOW = 10
 _ENDS = np.array([ord(c) for c in ".!?…。！？,;:"], dtype=np.uint32)
 
 
-def sentences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The first character, number of words and hash of each sentence of all texts, and the texts' offsets."""
+def _first_ranked(rank: np.ndarray, of_text: np.ndarray) -> np.ndarray:
+    """Whether each word has the least rank of some ``WINDOW`` neighbouring words of its text."""
+    out, count = np.zeros(len(rank), dtype=bool), max(len(rank) - WINDOW + 1, 0)
+    least, place = rank[:count].copy(), np.arange(count)
+    for n in range(1, WINDOW):
+        lower = np.flatnonzero(rank[n:n + count] < least)
+        least[lower], place[lower] = rank[lower + n], lower + n
+    out[place[of_text[:count] == of_text[WINDOW - 1:][:count]]] = True
+    return out
+
+
+def parts_and_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first character of each part of all texts, the number of parts and the hash of the run that starts there, and the texts' offsets.
+
+    Where fewer words are left than a run needs, the number of parts is 0.
+    """
     places, sizes, hashes, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)], [0]
     for first, last in slices(texts):
         points = codes("\n".join(texts[first:last]))
         limits = np.cumsum([len(t) + 1 for t in texts[first:last]])
         starts, ends = runs(char_classes()[points] != SPACE)
-        begins = np.searchsorted(starts, limits[:-1])
-        begins = np.unique(np.append(0, begins))[:len(starts)]
-        begins = begins[begins < len(starts)]
-        new = np.zeros(len(starts), dtype=bool)
+        of_text = np.searchsorted(limits, starts, side="right")
+        begins = np.diff(of_text, prepend=-1) > 0
         lines = np.cumsum(points == 10)
         capital = upper_case()[points[starts]]
-        new[1:] = np.isin(points[ends[:-1] - 1], _ENDS) | (lines[starts[1:]] > lines[ends[:-1] - 1]) | (capital[1:] & ~capital[:-1])
-        new[begins] = True
-        at = np.flatnonzero(new)
-        long = np.append(True, np.diff(at) >= LEAST_WORDS)[:len(at)]
-        at = at[long | np.isin(at, begins)]
+        marked = begins.copy()
+        marked[1:] |= np.isin(points[ends[:-1] - 1], _ENDS) | (lines[starts[1:]] > lines[ends[:-1] - 1]) | (capital[1:] & ~capital[:-1])
         tokens = run_hashes(points, starts, ends)
-        until = np.append(at[1:], len(starts))[:len(at)]
-        sizes.append(until - at)
-        hashes.append(run_hashes(tokens, at, until))
-        of_text = np.searchsorted(limits, starts[at], side="right")
-        places.append(starts[at] - np.append(0, limits)[of_text])
-        counts += np.bincount(of_text, minlength=last - first).tolist()
+        before = np.where(begins, np.uint64(0), np.roll(tokens, 1))
+        rank = (mix(before * np.uint64(31) + tokens) >> np.uint64(1)) | (~marked).astype(np.uint64) << np.uint64(63)
+        at = np.flatnonzero(begins | _first_ranked(rank, of_text))
+        limit = np.append(at, len(starts))
+        behind = np.searchsorted(limit, at + LEAST_RUN_WORDS)
+        full = np.flatnonzero(at + LEAST_RUN_WORDS <= np.searchsorted(starts, limits)[of_text[at]])
+        size, found = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.uint64)
+        size[full] = behind[full] - full
+        found[full] = run_hashes(tokens, at[full], limit[behind[full]])
+        sizes.append(size)
+        hashes.append(found)
+        places.append(starts[at] - np.append(0, limits)[of_text[at]])
+        counts += np.bincount(of_text[at], minlength=last - first).tolist()
     return np.concatenate(places), np.concatenate(sizes), np.concatenate(hashes), np.cumsum(counts)
 
 
-def sentence_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first sentence and the hash of each text's runs of neighbouring sentences, and the texts' offsets."""
-    _, sizes, hashes, offsets = sentences(texts)
-    counts = np.maximum(np.diff(offsets) - SENTENCES + 1, 0)
-    of_text = np.repeat(np.arange(len(texts)), counts)
-    at = np.arange(len(of_text)) - (np.cumsum(counts) - counts)[of_text]
-    start = at + offsets[of_text]
-    out, words = np.zeros(len(start), dtype=np.uint64), np.zeros(len(start), dtype=np.int64)
-    for n in range(SENTENCES):
-        out = mix(out * np.uint64(31) + hashes[start + n])
-        words += sizes[start + n]
-    long = words >= LEAST_RUN_WORDS
-    return at[long], out[long], np.append(0, np.cumsum(np.bincount(of_text[long], minlength=len(texts))))
-
-
-def _without(text: str, starts: np.ndarray, repeated: list[int]) -> str:
-    """The text without the sentences of the runs that start at the given sentences."""
-    gone = np.zeros(len(starts) + 1, dtype=bool)
-    for n in range(SENTENCES):
-        gone[np.minimum(np.array(repeated) + n, len(starts))] = True
+def _without(text: str, starts: np.ndarray, sizes: np.ndarray, repeated: list[int]) -> str:
+    """The text without the runs that start at the given parts."""
+    edges = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.add.at(edges, repeated, 1)
+    np.add.at(edges, repeated + sizes[repeated], -1)
     ends = np.append(starts[1:], len(text))
-    first, last = runs(~gone[:-1])
+    first, last = runs(np.cumsum(edges)[:-1] == 0)
     return "".join(text[starts[a]:ends[b - 1]] for a, b in zip(first, last, strict=True)).rstrip()
 
 
@@ -93,7 +96,10 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     @F.arrow_udf("array<struct<at: int, run: long>>")
     def hashed(values: pa.Array) -> pa.Array:
         def convert(part: list[str | None]) -> pa.Array:
-            at, found, limits = sentence_runs([t or "" for t in part])
+            _, sizes, found, offsets = parts_and_runs([t or "" for t in part])
+            full = np.flatnonzero(sizes)
+            limits = np.searchsorted(full, offsets)
+            at, found = full - np.repeat(offsets[:-1], np.diff(limits)), found[full]
             places = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(found.view(np.int64))], names=["at", "run"])
             return pa.ListArray.from_arrays(pa.array(limits, type=pa.int32()), places)
 
@@ -105,14 +111,14 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
         touched = [k for k, g in enumerate(gone) if g and out[k]]
         for part in range(0, len(touched), 512):
             chosen = touched[part:part + 512]
-            places, _, _, offsets = sentences([out[k] for k in chosen])
+            places, sizes, _, offsets = parts_and_runs([out[k] for k in chosen])
             for n, k in enumerate(chosen):
-                out[k] = _without(out[k], places[offsets[n]:offsets[n + 1]], gone[k])
+                own = slice(offsets[n], offsets[n + 1])
+                out[k] = _without(out[k], places[own], sizes[own], gone[k])
         return pa.array(out, type=pa.string())
 
-    places = docs.where(F.col(id).isNotNull()).select(
-        F.col(id).alias("id"), F.inline(hashed(text))
-    ).checkpoint()
+    # (read twice: hashing again costs less than storing all places)
+    places = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.inline(hashed(text)))
     place = F.struct("id", "at")
     repeated = places.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "first != last"

@@ -113,6 +113,19 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
         assert len(set(own[n].split()) - set(got[n].split())) <= 12
 
 
+@pytest.mark.parametrize("every", [1, 2, 3, 5, 25, 1000])
+def test_passages_of_fifty_words_go_however_they_are_punctuated(spark, every):
+    texts = []
+    for k in range(30):
+        passage = " ".join(f"p{k}x{n}" + "," * (n % every == every - 1) for n in range(50))
+        texts += [f"{prose(2 * k + n, 40 + k)} {passage} {prose(2 * k + n + 500, 40)}" for n in (0, 1)]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(frame(spark, texts)).collect()}
+    for k in range(0, 60, 2):
+        assert got[k] == texts[k]
+        lost = Counter(texts[k + 1].split()) - Counter(got[k + 1].split())
+        assert lost.total() >= 20 and all(w.startswith(f"p{k // 2}x") for w in lost)
+
+
 def test_leaks_are_found_exactly(spark):
     items = [(n, prose(100 + n, 30)) for n in range(20)] + [(20, None), (21, ""), (22, "just three words"), (None, "x")]
     edited = items[3][1].split()
