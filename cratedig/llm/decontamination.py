@@ -5,7 +5,8 @@ phrases that many questions share prove little. A window of a document is a leak
 many words and the weight of their common shingles is at least ``similarity`` of that of all their shingles.
 
 * A window can only get there if it has one of an item's rarest shingles. So windows are placed where a
-  document has one of these, aligned with the item.
+  document has one of these, aligned with the item. Where an item would begin before the document or end
+  behind it, as when its first words are missing, the window is what lies inside.
 * Each window and each item gets a SimHash of 64 bits: the majority of its shingles' hashes, bit by bit.
 * The fingerprints are cut into eight blocks. If two differ in at most ``RADIUS`` bits, they differ in at most
   two bits of some block. An index with all such variants of the items' blocks finds every pair within the radius.
@@ -102,12 +103,16 @@ def benchmark_leaks(
 
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
     hits = texts.select("id", F.posexplode(shingles(F.col("text"))).alias("found", "shingle")).join(anchors, "shingle")
-    windows = hits.join(rare, "shingle").select("id", "size", (F.col("found") - F.col("place")).alias("at")).where(
-        "at >= 0"
+    at = F.col("found") - F.col("place")
+    # (a window that begins before the document is also tried at full size from the document's start)
+    windows = hits.join(rare, "shingle").select(
+        "id", "size", F.explode(F.array_distinct(F.array(at, F.greatest(at, F.lit(0))))).alias("at")
     ).distinct().checkpoint()
 
     inside = texts.join(windows, "id").select("id", "at", "size", shingles(F.col("text")).alias("s")).select(
-        "id", "at", "size", F.explode(F.slice("s", F.col("at") + 1, F.col("size"))).alias("shingle")
+        "id", "at", "size", F.explode(
+            F.slice("s", F.greatest("at", F.lit(0)) + 1, F.col("size") + F.least("at", F.lit(0)))
+        ).alias("shingle")
     ).checkpoint()
     window = ["id", "at", "size"]
     marked = inside.groupBy(window).agg(simhash(F.col("shingle")).alias("print"))
@@ -127,8 +132,10 @@ def benchmark_leaks(
         F.sum("weight").alias("common"))
     share = F.col("common") / (F.col("own") + F.col("of_item") - F.col("common"))
     return common.join(own_weight, window).join(item_weight, "item").select(
-        F.col("id").alias(id), F.col("item").alias(item_id), "at", F.least(share, F.lit(1.0)).alias("similarity")
-    ).where(F.col("similarity") >= similarity)
+        "id", "item", "size", F.greatest("at", F.lit(0)).alias("at"), F.least(share, F.lit(1.0)).alias("similarity")
+    ).where(F.col("similarity") >= similarity).groupBy("id", "item", "size", "at").agg(F.max("similarity").alias("similarity")).select(
+        F.col("id").alias(id), F.col("item").alias(item_id), "at", "similarity"
+    )
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

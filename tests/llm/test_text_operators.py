@@ -139,6 +139,15 @@ def test_leaks_are_found_exactly(spark):
     assert {2, 3, 4} <= {r.doc_id for r in kept.collect()} and decontamination.benchmark_leaks(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_where_a_document_cuts_the_item(spark):
+    items = [(n, prose(200 + n, 30)) for n in range(6)]
+    words = [t.split() for _, t in items]
+    texts = [" ".join([*words[n][n + 1:], prose(n, 60)]) for n in range(3)] + [" ".join([prose(n, 60), *words[n][:2 - n]]) for n in (3, 4, 5)]
+    found = decontamination.benchmark_leaks(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in range(6)}
+    assert [r.at for r in found if r.doc_id < 3] == [0] * 3
+
+
 def test_search_equals_scoring_every_document(spark):
     texts = [prose(n % 40, 30 + n) for n in range(90)] + ["", None]
     docs = frame(spark, texts)
