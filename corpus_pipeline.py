@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
     model = toxicity.fit(with_labels(docs.select("doc_id", "text"), labels))
-    return docs.where(toxicity.score(docs, model) < 0.5)
+    return toxicity.with_score(docs, model, name="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

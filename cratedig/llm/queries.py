@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 0
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.fit(with_labels(docs.where(~held_out), labels))
-    return _predictions(docs, held_out, toxicity.score(docs, model))
+    return _predictions(toxicity.with_score(docs, model), held_out, F.col("toxicity"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ probability from both models. Toxic texts are mostly ordinary words with some to
 the toxic likelihood of a word mixes both models. A text's evidence is the mean over its words of the
 difference of the two log-likelihoods, so long and short texts compare.
 
-Counting runs as Spark aggregations over all labelled texts. Only words and word pairs that make up at
-least a fixed share of all enter the compiled model, so its size has a bound whatever the corpus
-(``1 / share`` entries) and it can be broadcast.
+Counting runs as Spark aggregations, and the model is two tables, of words and of word pairs. What a word
+needs to enter is a fixed count whatever the corpus, so the tables grow with it. While they have at most
+``BROADCAST_ENTRIES`` rows they are broadcast as arrays; beyond that the texts' own word pairs are joined
+to them. Both ways give the same scores.
 
 A null or empty text, or one without words, has no evidence and gets the score that the fitted curve
 gives to neutral evidence. Rows with a null label or text are not learned from.
@@ -17,34 +18,36 @@ gives to neutral evidence. Rows with a null label or text are not learned from.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.llm.text import in_parts, mix, send_fewer_rows, sums_by, words
-from cratedig.sources.tables import stored
+from cratedig.sources.tables import checkpoint_folder, stored
 
 DISCOUNT = 0.75
 # The share of a toxic text's words that the toxic model is taken to account for.
 TOXIC_SHARE = 0.01
 # Texts whose words a task counts at a time.
 _COUNTED = 3072
+# Words and pairs, of 24 and 16 bytes each, that every Python worker can hold.
+BROADCAST_ENTRIES = 4_000_000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A compiled difference of log-likelihoods: a part per context word, per word and per known pair."""
+class CompiledModel:
+    """A difference of log-likelihoods: a part per context word, per word and per known pair."""
 
     vocabulary: np.ndarray  # sorted word hashes
     context: np.ndarray  # log ratio of the back-off weights after each word
     word: np.ndarray  # log ratio of each word's backed-off probabilities
     pairs: np.ndarray  # sorted keys of the pairs with an entry of their own
     pair: np.ndarray  # what their own counts add to the two parts above
-    slope: float = 1.0
-    offset: float = 0.0
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Mean difference of the log-likelihoods per word of each text; 0 where there are no words."""
@@ -60,8 +63,16 @@ class ToxicityModel:
         score = np.log1p(TOXIC_SHARE * np.expm1(score))
         return sums_by(score, offsets) / np.maximum(np.diff(offsets), 1)
 
-    def probability(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.offset, -30, 30)))
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The same as tables, with the curve that turns evidence into a probability."""
+
+    words: DataFrame  # (word, context, alone)
+    pairs: DataFrame  # (first, second, pair), where pair stands for context and word together
+    compiled: Broadcast | None  # a CompiledModel, if it is small enough
+    slope: float = 1.0
+    offset: float = 0.0
 
 
 def word_ids(texts: list[str | None], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,16 +96,7 @@ def _pair_keys(ids: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (ids[after - 1].astype(np.int64) << 32) | ids[after]
 
 
-def _counts_by_class(keys: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
-    found, at = np.unique(keys, return_inverse=True)
-    of_toxic = np.bincount(at[toxic], minlength=len(found))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found.view(np.int64)), pa.array(of_toxic), pa.array(np.bincount(at, minlength=len(found)) - of_toxic)],
-        names=["key", "toxic", "plain"],
-    )
-
-
-def _count(labelled: DataFrame, keys) -> DataFrame:
+def _count(labelled: DataFrame, keys: Callable[[list[str]], tuple[list[np.ndarray], np.ndarray]], names: list[str]) -> DataFrame:
     """Sum how often each class holds each key that ``keys(texts)`` finds, with the text of each key."""
 
     def partial(batches):
@@ -102,14 +104,44 @@ def _count(labelled: DataFrame, keys) -> DataFrame:
             for n in range(0, len(batch), _COUNTED):
                 part = batch.slice(n, _COUNTED)
                 found, of_text = keys(part.column(0).to_pylist())
-                yield _counts_by_class(found, part.column(1).to_numpy(zero_copy_only=False).astype(bool)[of_text])
+                toxic = part.column(1).to_numpy(zero_copy_only=False).astype(bool)[of_text]
+                _, first, at = np.unique(_joint(found), return_index=True, return_inverse=True)
+                of_toxic, of_all = np.bincount(at[toxic], minlength=len(first)), np.bincount(at, minlength=len(first))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(k[first].view(np.int64)) for k in found), pa.array(of_toxic), pa.array(of_all - of_toxic)],
+                    names=[*names, "toxic", "plain"],
+                )
 
     return (
-        labelled.mapInArrow(partial, "key long, toxic long, plain long")
-        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
+        labelled.mapInArrow(partial, ", ".join(f"{n} long" for n in [*names, "toxic", "plain"]))
+        .groupBy(names).agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
     )
 
 
+def _joint(keys: list[np.ndarray]) -> np.ndarray:
+    """One hash for each row of the keys."""
+    out = keys[0]
+    for k in keys[1:]:
+        out = mix(mix(out) + k)
+    return out
+
+
+def _words_once(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different words of each text, and their texts."""
+    hashes, offsets = words(texts)
+    of_text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    once = np.unique(_joint([hashes, of_text.astype(np.uint64)]), return_index=True)[1]
+    return [hashes[once]], of_text[once]
+
+
+def _neighbours(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """All pairs of neighbouring words, and their texts."""
+    hashes, offsets = words(texts)
+    of_text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    after = np.flatnonzero(of_text[1:] == of_text[:-1]) + 1
+    return [hashes[after - 1], hashes[after]], of_text[after]
+
+
 def _columns(df: DataFrame) -> list[np.ndarray]:
     table = df.toArrow()
     return [c.to_numpy() for c in table.columns]
@@ -120,82 +152,110 @@ def fit(
     text: str = "text",
     label: str = "toxic",
     min_count: int = 5,
-    min_share: float = 1 / (1 << 20),
     calibration_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn from every row with a text and a label of 0 or 1.
 
     A quarter of the rows, dealt by a hash of the text, don't feed the counts. At most about
     ``calibration_rows`` of them fit the two numbers that turn evidence into a probability. A word gets an
-    entry if ``min_count`` texts have it, a pair if it occurs ``min_count`` times; either must also make up
-    ``min_share`` of all that were counted.
+    entry if ``min_count`` texts have it, a pair if it occurs ``min_count`` times.
     """
-    spark = labelled.sparkSession
-    send_fewer_rows(spark)
+    checkpoint_folder(labelled.sparkSession)
+    send_fewer_rows(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isin(0, 1)
     )
     part = F.pmod(F.xxhash64("text"), F.lit(4))
-
-    def all_words(texts):
-        hashes, offsets = words(texts)
-        of_text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        once = np.unique(hashes ^ mix(of_text.astype(np.uint64)), return_index=True)[1]
-        return hashes[once], of_text[once]
-
-    often = F.col("toxic") + F.col("plain")
-    with stored(_count(rows.where(part != 0), all_words), "word-counts") as counted:
-        least = max(min_count, (counted.agg(F.sum(often)).first()[0] or 0) * min_share)
-        vocabulary = np.sort(_columns(counted.where(often >= least).select("key"))[0].view(np.uint64))
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def known_pairs(texts):
-        ids, offsets = word_ids(texts, shared.value)
-        after = _after_known(ids, offsets)
-        return _pair_keys(ids, after), np.searchsorted(offsets, after, side="right") - 1
-
-    with stored(_count(rows.where(part != 0), known_pairs), "pair-counts") as pairs:
-        least = max(min_count, (pairs.agg(F.sum(often)).first()[0] or 0) * min_share)
-        model = _compile(vocabulary, pairs, pairs.where(often >= least))
-    shared.unpersist()
+    model = _learn(rows.where(part != 0), min_count)
 
     held = rows.where(part == 0)
     size = held.count()
     sample = held.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < (1 << 20) * min(1, calibration_rows / max(size, 1)))
-    compiled = spark.sparkContext.broadcast(model)
-    scored = _columns(sample.select(_udf(compiled, "evidence")("text"), "label"))
-    return replace(model, **_calibrate(*scored))
-
-
-def _compile(vocabulary: np.ndarray, pairs: DataFrame, frequent: DataFrame) -> ToxicityModel:
-    size = len(vocabulary)
-    seen = [F.count_if(F.col(c) > 0).alias(f"{c}_types") for c in ("toxic", "plain")]
-    second, first = F.col("key").bitwiseAND(0xFFFFFFFF), F.shiftright("key", 32)
-
-    def dense(by: Column, *sums: Column) -> list[np.ndarray]:
-        at, *values = _columns(pairs.groupBy(by.alias("id")).agg(*sums))
-        out = [np.zeros(size) for _ in values]
-        for o, v in zip(out, values, strict=True):
-            o[at] = v
-        return out
-
-    types = dense(second, F.count("key").alias("types"), *seen)
-    follow = dense(first, F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), *seen)
-    shared = (types[0] + 0.5) / max(types[0].sum() + 0.5 * size, 1)
-    single, weight = [], []
-    for k in (0, 1):
-        before = types[k + 1]
-        total = max(before.sum(), 1)
-        single.append((np.maximum(before - DISCOUNT, 0) + DISCOUNT * max(np.count_nonzero(before), 1) * shared) / total)
-        weight.append(np.where(follow[k] > 0, DISCOUNT * follow[k + 2] / np.maximum(follow[k], 1), 1.0))
-    key, *counts = _columns(frequent.orderBy("key"))
-    v, w = key >> 32, key & 0xFFFFFFFF
+    return replace(model, **_calibrate(*_columns(_with_evidence(sample, model, "text", "evidence").select("evidence", "label"))))
+
+
+def _learn(rows: DataFrame, min_count: int) -> ToxicityModel:
+    often = F.col("toxic") + F.col("plain") >= min_count
+    known = _count(rows, _words_once, ["word"]).where(often).select("word").checkpoint()
+    if known.count() > BROADCAST_ENTRIES:
+        pairs = _count(rows, _neighbours, ["first", "second"])
+        for side in ("first", "second"):
+            pairs = pairs.join(known.select(F.col("word").alias(side)), side, "left_semi")
+        with stored(pairs, "pair-counts") as counted:
+            table, frequent = _weights(known, counted, often)
+    else:
+        # Small numbers in place of the words' hashes take less room in shuffles.
+        vocabulary = rows.sparkSession.sparkContext.broadcast(np.sort(_columns(known)[0].view(np.uint64)))
+
+        def numbered(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+            ids, offsets = word_ids(texts, vocabulary.value)
+            after = _after_known(ids, offsets)
+            return [ids[after - 1].astype(np.uint64), ids[after].astype(np.uint64)], np.searchsorted(offsets, after, side="right") - 1
+
+        @F.arrow_udf("long")
+        def word(ids: pa.Array) -> pa.Array:
+            return pa.array(vocabulary.value[ids.to_numpy(zero_copy_only=False)].view(np.int64))
+
+        with stored(_count(rows, numbered, ["first", "second"]), "pair-counts") as counted:
+            numbers = rows.sparkSession.range(len(vocabulary.value)).toDF("word")
+            table, frequent = _weights(numbers, counted, often)
+        table = table.withColumn("word", word("word")).checkpoint()
+        frequent = frequent.select(word("first").alias("first"), word("second").alias("second"), "pair").checkpoint()
+    small = table.count() + frequent.count() <= BROADCAST_ENTRIES
+    return ToxicityModel(table, frequent, rows.sparkSession.sparkContext.broadcast(_compile(table, frequent)) if small else None)
+
+
+def _weights(known: DataFrame, pairs: DataFrame, often: Column) -> tuple[DataFrame, DataFrame]:
+    """The model's tables of words and of pairs, from the counts of all pairs of known words."""
+
+    def seen(suffix: str) -> list[Column]:
+        return [F.count_if(F.col(c) > 0).alias(f"{c}_{suffix}") for c in ("toxic", "plain")]
+
+    before = pairs.groupBy(F.col("second").alias("word")).agg(F.count("first").alias("types"), *seen("before"))
+    after = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), *seen("after"))
+    counts = known.join(before, "word", "left").join(after, "word", "left").na.fill(0).checkpoint()
+    total = counts.agg(
+        F.count("word").alias("size"), *(F.sum(c).alias(c) for c in ("types", "toxic_before", "plain_before")),
+        *(F.count_if(F.col(f"{c}_before") > 0).alias(f"{c}_words") for c in ("toxic", "plain")),
+    ).na.fill(0).first()
+    shared = (F.col("types") + 0.5) / max(total.types + 0.5 * total.size, 1)
+
+    def single(c: str) -> Column:
+        own = F.greatest(F.col(f"{c}_before") - DISCOUNT, F.lit(0.0))
+        return (own + DISCOUNT * max(total[f"{c}_words"], 1) * shared) / max(total[f"{c}_before"], 1)
+
+    def weight(c: str) -> Column:
+        return F.when(F.col(c) > 0, DISCOUNT * F.col(f"{c}_after") / F.col(c)).otherwise(1.0)
+
+    parts = counts.select(
+        "word", *(F.greatest(c, F.lit(1)).alias(f"{c}_all") for c in ("toxic", "plain")),
+        *(f(c).alias(f"{c}_{f.__name__}") for c in ("toxic", "plain") for f in (single, weight)),
+    ).checkpoint()
+    table = parts.select(
+        "word", F.log(F.col("toxic_weight") / F.col("plain_weight")).alias("context"),
+        F.log(F.col("toxic_single") / F.col("plain_single")).alias("alone"),
+    ).checkpoint()
     own = [
-        np.log(np.maximum(c - DISCOUNT, 0) / np.maximum(follow[k][v], 1) + weight[k][v] * single[k][w])
-        for k, c in enumerate(counts)
+        F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_all") + F.col(f"{c}_weight") * F.col(f"{c}_single"))
+        for c in ("toxic", "plain")
     ]
-    context, word = np.log(weight[0] / weight[1]), np.log(single[0] / single[1])
-    return ToxicityModel(vocabulary, context, word, key, own[0] - own[1] - context[v] - word[w])
+    frequent = pairs.where(often).join(
+        parts.select(F.col("word").alias("first"), "toxic_all", "plain_all", "toxic_weight", "plain_weight"), "first"
+    ).join(parts.select(F.col("word").alias("second"), "toxic_single", "plain_single"), "second").select(
+        "first", "second", (own[0] - own[1]).alias("pair")
+    ).checkpoint()
+    return table, frequent
+
+
+def _compile(table: DataFrame, pairs: DataFrame) -> CompiledModel:
+    word, context, alone = _columns(table)
+    order = np.argsort(word.view(np.uint64))
+    vocabulary, context, alone = word.view(np.uint64)[order], context[order], alone[order]
+    first, second, pair = _columns(pairs)
+    v, w = (np.searchsorted(vocabulary, side.view(np.uint64)) for side in (first, second))
+    key, own = (v << 32) | w, pair - context[v] - alone[w]
+    order = np.argsort(key)
+    return CompiledModel(vocabulary, context, alone, key[order], own[order])
 
 
 def _calibrate(evidence: np.ndarray, label: np.ndarray) -> dict[str, float]:
@@ -212,15 +272,62 @@ def _calibrate(evidence: np.ndarray, label: np.ndarray) -> dict[str, float]:
     return {"slope": float(beta[0]) / scale, "offset": float(beta[1])}
 
 
-def _udf(model, method: str):
+def _with_evidence(df: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
+    """The rows with the evidence of their texts."""
+    if model.compiled is None:
+        return _with_joined_evidence(df, model, text, name)
+    compiled = model.compiled
+
     @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
-        return in_parts(texts, lambda t: pa.array(getattr(model.value, method)(t), type=pa.float64()))
+    def evidence(texts: pa.Array) -> pa.Array:
+        return in_parts(texts, lambda t: pa.array(compiled.value.evidence(t), type=pa.float64()))
+
+    return df.withColumn(name, evidence(text))
 
-    return scored
+
+def _with_joined_evidence(df: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
+    """The same by joins: texts are known by two hashes, and each different word pair is weighed once."""
+
+    def counted(batches):
+        for batch in batches:
+            for n in range(0, len(batch), _COUNTED):
+                part = batch.slice(n, _COUNTED)
+                # (the first word of a text comes after the hash 0)
+                hashes, offsets = words(part.column(2).to_pylist())
+                of_text = np.repeat(np.arange(len(part)), np.diff(offsets))
+                before = np.where(np.diff(of_text, prepend=-1) > 0, np.uint64(0), np.roll(hashes, 1))
+                _, once, times = np.unique(_joint([before, hashes, of_text.astype(np.uint64)]), return_index=True, return_counts=True)
+                own = pa.array(of_text[once])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(own), part.column(1).take(own), pa.array(before[once].view(np.int64)),
+                     pa.array(hashes[once].view(np.int64)), pa.array(times)],
+                    names=["_text_1", "_text_2", "first", "second", "times"],
+                )
+
+    keys = [F.xxhash64(df[text]).alias("_text_1"), F.xxhash64(df[text], F.lit(1)).alias("_text_2")]
+    found = df.where(df[text].isNotNull()).select(*keys, df[text].alias("text")).mapInArrow(
+        counted, "_text_1 long, _text_2 long, first long, second long, times long"
+    )
+    weighed = (
+        found.select("first", "second").distinct()
+        .join(model.words.select(F.col("word").alias("second"), "alone"), "second")
+        .join(model.words.select(F.col("word").alias("first"), "context"), "first", "left")
+        .join(model.pairs, ["first", "second"], "left")
+        .select("first", "second", F.coalesce("pair", F.col("alone") + F.coalesce("context", F.lit(0.0))).alias("ratio"))
+    )
+    value = F.coalesce(F.log1p(TOXIC_SHARE * F.expm1("ratio")), F.lit(0.0))
+    # (equal texts are summed together, which leaves the mean as it is)
+    means = found.join(weighed, ["first", "second"], "left").groupBy("_text_1", "_text_2").agg(
+        (F.sum(F.col("times") * value) / F.sum("times")).alias("_evidence")
+    )
+    return df.select("*", *keys).join(means, ["_text_1", "_text_2"], "left").select(
+        *[F.col(f"`{c}`") for c in df.columns], F.coalesce("_evidence", F.lit(0.0)).alias(name)
+    )
 
 
-def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
-    """A column with the probability, from 0 to 1, that each text is toxic."""
+def with_score(df: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """The rows with the probability, from 0 to 1, that each text is toxic."""
     send_fewer_rows(df.sparkSession)
-    return _udf(df.sparkSession.sparkContext.broadcast(model), "probability")(F.col(text))
+    scored = _with_evidence(df, model, text, name)
+    curve = F.greatest(F.least(model.slope * F.col(name) + model.offset, F.lit(30.0)), F.lit(-30.0))
+    return scored.withColumn(name, 1 / (1 + F.exp(-curve)))

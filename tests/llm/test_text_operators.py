@@ -172,7 +172,7 @@ def test_classifiers_learn_what_marks_a_text(spark):
     labelled = spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, label int")
     tests = frame(spark, [prose(5000, 90), prose(5001, 50) + " vile grub " + prose(5002, 50), "", None])
     model = toxicity.fit(labelled, label="label")
-    clean, toxic, empty, null = [r[0] for r in tests.select(toxicity.score(tests, model)).collect()]
+    clean, toxic, empty, null = [r.toxicity for r in toxicity.with_score(tests, model).orderBy("doc_id").collect()]
     assert clean < 0.5 < toxic and empty == null < 0.5
     loud = spark.createDataFrame([(t.upper() if n % 3 else t, int(n % 3 == 0)) for n, (t, _) in enumerate(rows)], "text string, quality int")
     weights = quality.fit(loud)
@@ -181,6 +181,21 @@ def test_classifiers_learn_what_marks_a_text(spark):
     assert bad < 0.5 < good and 0 <= null <= 1
 
 
+def test_rare_toxic_expressions_count_in_a_large_corpus(spark, monkeypatch):
+    # A made-up stand-in for a toxic expression, in 12 texts beside 20 million other words.
+    filler = " ".join(f"w{n}" for n in range(4000))
+    toxic = spark.createDataFrame([(f"{prose(n, 30)} vile grub {prose(n + 900, 30)}", 1) for n in range(12)], "text string, label int")
+    labelled = spark.range(5000).selectExpr(f"concat(id, ' {filler}') AS text", "0 AS label").union(toxic)
+    tests = frame(spark, ["vile grub", "unseen", "", None, "w1 w2 vile grub w3 w4", "w1 w2", "w1 w2"])
+    scores = []
+    for entries in (toxicity.BROADCAST_ENTRIES, 0):
+        monkeypatch.setattr(toxicity, "BROADCAST_ENTRIES", entries)
+        model = toxicity.fit(labelled, label="label")
+        assert (model.compiled is None) == (entries == 0)
+        scores.append([r.toxicity for r in toxicity.with_score(tests, model).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6) and scores[0][0] > scores[0][1] == scores[0][2] == scores[0][3]
+
+
 def test_language_of_words_and_texts(spark):
     swap = str.maketrans("baklmisurt", "poqjndevyz")
     rows = [(prose(n, 60).translate(swap) if n % 2 else prose(n, 60), "xx" if n % 2 else "yy") for n in range(120)]
