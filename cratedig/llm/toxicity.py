@@ -7,7 +7,7 @@ probability from both models. Toxic texts are mostly ordinary words with some to
 the toxic likelihood of a word mixes both models. A text's evidence is the mean over its words of the
 difference of the two log-likelihoods, so long and short texts compare.
 
-Counting runs as Spark aggregations, and the model is two tables, of words and of word pairs. What a word
+Counting runs as Spark aggregations over all labelled texts but the few that calibrate the scores, and the model is two tables, of words and of word pairs. What a word
 needs to enter is a fixed count whatever the corpus, so the tables grow with it. While they have at most
 ``BROADCAST_ENTRIES`` rows they are broadcast as arrays; beyond that the texts' own word pairs are joined
 to them. Both ways give the same scores.
@@ -156,8 +156,8 @@ def fit(
 ) -> ToxicityModel:
     """Learn from every row with a text and a label of 0 or 1.
 
-    A quarter of the rows, dealt by a hash of the text, don't feed the counts. At most about
-    ``calibration_rows`` of them fit the two numbers that turn evidence into a probability. A word gets an
+    About ``calibration_rows`` rows, but at most a quarter, dealt by a hash of the text, fit the two numbers
+    that turn evidence into a probability. All others feed the counts. A word gets an
     entry if ``min_count`` texts have it, a pair if it occurs ``min_count`` times.
     """
     checkpoint_folder(labelled.sparkSession)
@@ -165,12 +165,10 @@ def fit(
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isin(0, 1)
     )
-    part = F.pmod(F.xxhash64("text"), F.lit(4))
-    model = _learn(rows.where(part != 0), min_count)
-
-    held = rows.where(part == 0)
-    size = held.count()
-    sample = held.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < (1 << 20) * min(1, calibration_rows / max(size, 1)))
+    share = min(0.25, calibration_rows / max(rows.count(), 1))
+    held = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * share
+    model = _learn(rows.where(~held), min_count)
+    sample = rows.where(held)
     return replace(model, **_calibrate(*_columns(_with_evidence(sample, model, "text", "evidence").select("evidence", "label"))))
 
 

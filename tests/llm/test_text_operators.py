@@ -196,6 +196,12 @@ def test_rare_toxic_expressions_count_in_a_large_corpus(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], rel=1e-6) and scores[0][0] > scores[0][1] == scores[0][2] == scores[0][3]
 
 
+def test_texts_that_do_not_calibrate_are_counted(spark):
+    rows = [(f"n{n} " + " ".join(f"w{n // 5}x{k}" for k in range(9)), n % 2) for n in range(100)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"), label="label", calibration_rows=0)
+    assert model.words.count() == 180
+
+
 def test_language_of_words_and_texts(spark):
     swap = str.maketrans("baklmisurt", "poqjndevyz")
     rows = [(prose(n, 60).translate(swap) if n % 2 else prose(n, 60), "xx" if n % 2 else "yy") for n in range(120)]
