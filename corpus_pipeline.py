@@ -29,8 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    cut = repeated_passages.remove_repeated_passages(docs).where("text is null or text != '' or n_chars = 0")
-    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    cut = repeated_passages.remove_repeated_passages(docs.withColumn("_was_empty", F.col("text") == ""))
+    return cut.where("text is null or text != '' or _was_empty").drop("_was_empty").withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cratedig.llm import (
     archives, byte_pairs, decontamination, language, near_copies, quality, repeated_passages, search, token_counts, toxicity,
 )
@@ -126,6 +127,13 @@ def test_passages_of_fifty_words_go_however_they_are_punctuated(spark, every):
         assert lost.total() >= 20 and all(w.startswith(f"p{k // 2}x") for w in lost)
 
 
+def test_only_documents_that_were_cut_to_nothing_go(spark):
+    rows = [(1, prose(1, 60), 9), (2, prose(1, 60), 9), (3, "", None), (4, "", 7), (5, "", 0), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
+
+
 def test_leaks_are_found_exactly(spark):
     items = [(n, prose(100 + n, 30)) for n in range(20)] + [(20, None), (21, ""), (22, "just three words"), (None, "x")]
     edited = items[3][1].split()
