@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm import decontamination, language, near_copies, quality, search, toxicity
+from cratedig.llm import decontamination, language, near_copies, quality, search, toxicity, vector_codes
 from cratedig.llm.archives import read_archives, write_archives
 from cratedig.llm.byte_pairs import decoded, encoded
 from cratedig.llm.repeated_passages import remove_repeated_passages
@@ -118,3 +120,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     queries = docs.where(F.col("doc_id") % 100 == 0).withColumnRenamed("doc_id", "query_id")
     return search.search(docs, queries)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight bytes, its error, and the error of all embeddings with its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codes, codebooks = vector_codes.compress(vectors, work_folder(spark, "vector-codes"))
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    few = totals.count() <= BROADCAST_LABELS
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(F.broadcast(totals) if few else totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )
