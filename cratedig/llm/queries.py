@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm import decontamination, language, near_copies, quality, search, toxicity, vector_codes
+from cratedig.llm import decontamination, language, near_copies, quality, search, sentence_pieces, toxicity, vector_codes
 from cratedig.llm.archives import read_archives, write_archives
 from cratedig.llm.byte_pairs import decoded, encoded
 from cratedig.llm.repeated_passages import remove_repeated_passages
@@ -122,6 +122,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return search.search(docs, queries)
 
 
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of sentence pieces, with digests of the ids and of the text decoded from them."""
+    docs = _table(spark, folder, "documents").select("doc_id", sentence_pieces.encoded(spark, "text").alias("ids"))
+    return docs.select("doc_id", "ids", sentence_pieces.decoded(spark, "ids").alias("decoded")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's code of eight bytes, its error, and the error of all embeddings with its label."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
