@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cratedig.llm import decontamination, language, near_copies, quality, search, sentence_pieces, toxicity, vector_codes
 from cratedig.llm.archives import read_archives, write_archives
 from cratedig.llm.byte_pairs import decoded, encoded
+from cratedig.llm.manifest import row_digest, write_manifest
 from cratedig.llm.repeated_passages import remove_repeated_passages
 from cratedig.llm.token_counts import token_count
 from cratedig.sources.tables import table_path, work_folder
@@ -131,6 +132,15 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for each document against one root for all; a third is checked with its text in lower case, as if altered."""
+    docs, capitals = _table(spark, folder, "documents"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(_fold(3) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    others = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("id"), row_digest(*others, "text").alias("leaf"), row_digest(*others, altered).alias("claim"))
+    return write_manifest(rows, work_folder(spark, "manifest")).withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's code of eight bytes, its error, and the error of all embeddings with its label."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
