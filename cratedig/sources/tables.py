@@ -203,6 +203,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end, as the marker file tells that Spark leaves last."""
+    files, marker = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
+
+
 @contextmanager
 def stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Keep ``df`` as a Parquet table in a fresh folder while the block runs, and remove that folder after it.
@@ -215,8 +227,8 @@ def stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        files, target = _file_system(spark, path)
+        files.delete(target, True)
 
 
 def describe_table(df: DataFrame) -> DataFrame:

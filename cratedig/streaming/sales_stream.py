@@ -2,33 +2,24 @@
 
 Sources are folders (or glob patterns) of Parquet files read with the declared
 schema; invoices and tracks are static lookups joined to each micro-batch.
-Every job keeps its progress and operator state in a checkpoint folder, so a
-restart resumes exactly where the last committed batch ended: nothing is lost
-and nothing is counted twice.
+Every job keeps its progress in a checkpoint folder, so a restart resumes
+exactly where the last committed batch ended.
 
-Sinks are written with ``foreachBatch``:
-
-* aggregates run in complete mode, and each batch replaces the result table
-  with the full, current answer, so replaying a batch rewrites the same rows;
-* row outputs are written to a folder per batch id (``batch=<id>``), which a
-  replayed batch overwrites with identical rows.
-
-Repeated deliveries of one invoice line are removed by streaming
-de-duplication on ``invoice_line_id``. Where lateness is bounded
-(daily sales), the de-duplication state is bounded by an event-time watermark.
+Repeated deliveries are recognised by tables of what earlier batches brought
+(see :mod:`cratedig.streaming.ledger`), not by streaming state. Memory stays
+bounded, and there is no watermark, so a row counts however late it comes.
+Each batch adds its totals to a small table, and reading a result sums them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cratedig.functions.columns import MONEY, line_amount
-from cratedig.plans.facts import FACT_COLUMNS
+from cratedig.plans.facts import FACT_COLUMNS, track_invoice_details
 from cratedig.sources.tables import SCHEMAS
-
-LATENESS = "184 days"  # the longest six months
+from cratedig.streaming.ledger import add_new, id_range, merge, run_batches
 
 
 def table_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,97 +30,51 @@ def table_stream(spark: SparkSession, source: str, table: str, files_per_batch:
     return reader.parquet(source)
 
 
-def _finish(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def run_aggregate(df: DataFrame, result: str, checkpoint: str, name: str) -> None:
-    """Run a streaming aggregate over everything available, replacing ``result`` each batch."""
-
-    def replace_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
-
-    q = (
-        df.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(replace_result).trigger(availableNow=True).start()
-    )
-    _finish(q)
-
-
-def run_rows(df: DataFrame, sinks: dict[str, tuple[F.Column, str, list[str]]], checkpoint: str, name: str) -> None:
-    """Run a row stream, writing each sink's rows (condition, path, columns) to ``<path>/batch=<id>``."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for cond, path, cols in sinks.values():
-            batch.where(cond).select(*cols).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        batch.unpersist()
-
-    q = (
-        df.writeStream.queryName(name).outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch).trigger(availableNow=True).start()
-    )
-    _finish(q)
-
-
-def revenue_by_country_stream(lines: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Revenue and distinct lines per billing country over a de-duplicated line stream."""
-    inv = invoice.select("invoice_id", "billing_country")
-    return (
-        lines.dropDuplicates(["invoice_line_id"])
-        .join(inv, "invoice_id", "inner")
-        .groupBy("billing_country")
-        .agg(F.sum(line_amount()).cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("line_count"))
-    )
+def _new_lines(batch: DataFrame, invoice: DataFrame, columns: list[str], out: str, batch_id: int) -> DataFrame:
+    """Lines of known invoices that no earlier batch brought, with columns of their invoices."""
+    lines = batch.join(invoice, "invoice_id").select("invoice_line_id", "invoice_id", *columns, line_amount().alias("amount"))
+    return add_new(lines, ["invoice_line_id"], id_range("invoice_line_id"), f"{out}/lines", batch_id)
 
 
 def streaming_revenue_by_country(spark: SparkSession, line_source: str, invoice_path: str, out: str,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Keep revenue and line counts per billing country current from arriving invoice lines."""
-    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
-    invoice = spark.read.parquet(invoice_path)
-    run_aggregate(revenue_by_country_stream(lines, invoice), f"{out}/result", f"{out}/_checkpoint", "revenue_by_country")
-    return spark.read.parquet(f"{out}/result")
+    invoice = spark.read.parquet(invoice_path).select("invoice_id", "billing_country")
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _new_lines(batch, invoice, ["billing_country"], out, batch_id).groupBy("billing_country").agg(
+            F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("line_count")
+        ).write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
 
-def _dated_lines(lines: DataFrame, invoice: DataFrame) -> DataFrame:
-    inv = invoice.select("invoice_id", "invoice_date")
-    return (
-        lines.join(inv, "invoice_id", "inner")
-        .withColumn("event_time", F.col("invoice_date").cast("timestamp"))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["invoice_line_id", "event_time"])
-        .withColumn("sale_day", F.date_trunc("day", "invoice_date").cast("timestamp_ntz"))
+    run_batches(table_stream(spark, line_source, "invoice_line", files_per_batch), f"{out}/_checkpoint", "revenue_by_country", add)
+    return spark.read.parquet(f"{out}/totals").groupBy("billing_country").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("line_count").alias("line_count")
     )
 
 
 def streaming_daily_sales(spark: SparkSession, line_source: str, invoice_path: str, out: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    """Daily invoices, lines and revenue by invoice date, accepting lines up to 180 days late.
+    """Daily invoices, lines and revenue by invoice date; late lines update their day, however late.
 
-    Two streaming aggregates share the de-duplicated line stream: one sums
-    lines and revenue per day, the other counts each invoice once per day.
+    An invoice counts in the batch that brings its first line.
     """
-    invoice = spark.read.parquet(invoice_path)
-    per_day = _dated_lines(table_stream(spark, line_source, "invoice_line", files_per_batch), invoice).groupBy("sale_day").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).cast(MONEY).alias("revenue")
-    )
-    invoices = (
-        _dated_lines(table_stream(spark, line_source, "invoice_line", files_per_batch), invoice)
-        .dropDuplicates(["invoice_id", "event_time"])
-        .groupBy("sale_day")
-        .agg(F.count(F.lit(1)).alias("invoices"))
-    )
-    run_aggregate(per_day, f"{out}/lines", f"{out}/_checkpoint_lines", "daily_lines")
-    run_aggregate(invoices, f"{out}/invoices", f"{out}/_checkpoint_invoices", "daily_invoices")
-    return spark.read.parquet(f"{out}/invoices").join(spark.read.parquet(f"{out}/lines"), "sale_day").select(
-        "sale_day", "invoices", "lines", "revenue"
+    invoice = spark.read.parquet(invoice_path).select(
+        "invoice_id", F.date_trunc("day", "invoice_date").cast("timestamp_ntz").alias("sale_day")
     )
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = _new_lines(batch, invoice, ["sale_day"], out, batch_id)
+        invoices = add_new(lines.select("invoice_id", "sale_day"), ["invoice_id"], id_range("invoice_id"), f"{out}/invoices", batch_id)
+        counted = lines.select("sale_day", F.lit(0).alias("invoices"), F.lit(1).alias("lines"), "amount").unionByName(
+            invoices.select("sale_day", F.lit(1).alias("invoices"), F.lit(0).alias("lines"), F.lit(None).cast(MONEY).alias("amount")))
+        counted.groupBy("sale_day").agg(
+            F.sum("invoices").alias("invoices"), F.sum("lines").alias("lines"), F.sum("amount").cast(MONEY).alias("revenue")
+        ).write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
 
-REASONS = ("missing_invoice", "missing_track", "null_quantity", "non_positive_quantity", "negative_price")
+    run_batches(table_stream(spark, line_source, "invoice_line", files_per_batch), f"{out}/_checkpoint", "daily_sales", add)
+    return spark.read.parquet(f"{out}/totals").groupBy("sale_day").agg(
+        F.sum("invoices").alias("invoices"), F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue")
+    )
 
 
 def line_reason(has_invoice: F.Column, has_track: F.Column) -> F.Column:
@@ -145,12 +90,11 @@ def line_reason(has_invoice: F.Column, has_track: F.Column) -> F.Column:
 
 
 def checked_lines(lines: DataFrame, invoice: DataFrame, track: DataFrame) -> DataFrame:
-    """De-duplicated lines with a ``reason`` column (NULL for good lines)."""
+    """Lines with a ``reason`` column (NULL for good lines)."""
     inv = invoice.select("invoice_id").distinct().withColumn("_inv", F.lit(True))
     trk = track.select("track_id").distinct().withColumn("_trk", F.lit(True))
     return (
-        lines.dropDuplicates(["invoice_line_id"])
-        .join(inv, "invoice_id", "left")
+        lines.join(inv, "invoice_id", "left")
         .join(trk, "track_id", "left")
         .withColumn("reason", line_reason(F.col("_inv").isNotNull(), F.col("_trk").isNotNull()))
         .drop("_inv", "_trk")
@@ -159,84 +103,59 @@ def checked_lines(lines: DataFrame, invoice: DataFrame, track: DataFrame) -> Dat
 
 def streaming_line_quarantine(spark: SparkSession, line_source: str, invoice_path: str, track_path: str,
                               out: str, files_per_batch: int | None = None) -> DataFrame:
-    """Set aside arriving lines that cannot be used, with the reason; pass good lines on unchanged."""
-    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
-    checked = checked_lines(lines, spark.read.parquet(invoice_path), spark.read.parquet(track_path))
-    run_rows(
-        checked,
-        {
-            "quarantine": (F.col("reason").isNotNull(), f"{out}/quarantine", ["invoice_line_id", "reason"]),
-            "accepted": (F.col("reason").isNull(), f"{out}/accepted", list(SCHEMAS["invoice_line"].names)),
-        },
-        f"{out}/_checkpoint",
-        "line_quarantine",
-    )
-    return spark.read.parquet(f"{out}/quarantine").select("invoice_line_id", "reason")
+    """Set aside arriving lines that cannot be used, with the reason; pass good lines on unchanged.
+
+    Both tables hold a line once, as it was first delivered.
+    """
+    invoice, track = spark.read.parquet(invoice_path), spark.read.parquet(track_path)
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        checked = checked_lines(batch, invoice, track)
+        for table, rows in (
+            ("quarantine", checked.where(F.col("reason").isNotNull()).select("invoice_line_id", "reason")),
+            ("accepted", checked.where(F.col("reason").isNull()).select(*SCHEMAS["invoice_line"].names)),
+        ):
+            add_new(rows, ["invoice_line_id"], id_range("invoice_line_id"), f"{out}/{table}", batch_id)
+
+    run_batches(table_stream(spark, line_source, "invoice_line", files_per_batch), f"{out}/_checkpoint", "line_quarantine", sort_out)
+    return spark.read.schema("invoice_line_id BIGINT, reason STRING").parquet(f"{out}/quarantine").select("invoice_line_id", "reason")
 
 
 def streaming_active_customers_by_month(spark: SparkSession, invoice_source: str, out: str,
                                         files_per_batch: int | None = None) -> DataFrame:
     """Distinct buying customers and invoices per calendar month from arriving invoices."""
 
-    def months() -> DataFrame:
-        return (
-            table_stream(spark, invoice_source, "invoice", files_per_batch)
-            .where(F.col("customer_id").isNotNull())
-            .withColumn("month_year", F.date_format("invoice_date", "yyyy-MM"))
-        )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        month = F.date_format("invoice_date", "yyyy-MM")
+        bought = batch.where(F.col("customer_id").isNotNull()).select("invoice_id", "customer_id", month.alias("month_year"))
+        invoices = add_new(bought, ["invoice_id"], id_range("invoice_id"), f"{out}/invoices", batch_id)
+        customers = add_new(invoices.select("customer_id", "month_year"), ["customer_id", "month_year"], F.col("month_year"), f"{out}/customers", batch_id)
+        counted = customers.select("month_year", F.lit(1).alias("active_customers"), F.lit(0).alias("invoices")).unionByName(
+            invoices.select("month_year", F.lit(0).alias("active_customers"), F.lit(1).alias("invoices")))
+        counted.groupBy("month_year").agg(
+            F.sum("active_customers").alias("active_customers"), F.sum("invoices").alias("invoices")
+        ).write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
 
-    customers = months().dropDuplicates(["month_year", "customer_id"]).groupBy("month_year").agg(
-        F.count(F.lit(1)).alias("active_customers")
-    )
-    invoices = months().dropDuplicates(["invoice_id"]).groupBy("month_year").agg(
-        F.count(F.lit(1)).alias("invoices")
-    )
-    run_aggregate(customers, f"{out}/customers", f"{out}/_checkpoint_customers", "active_customers")
-    run_aggregate(invoices, f"{out}/invoices", f"{out}/_checkpoint_invoices", "month_invoices")
-    return spark.read.parquet(f"{out}/customers").join(spark.read.parquet(f"{out}/invoices"), "month_year").select(
-        "month_year", "active_customers", "invoices"
+    run_batches(table_stream(spark, invoice_source, "invoice", files_per_batch), f"{out}/_checkpoint", "active_customers", add)
+    return spark.read.parquet(f"{out}/totals").groupBy("month_year").agg(
+        F.sum("active_customers").alias("active_customers"), F.sum("invoices").alias("invoices")
     )
 
 
 def sales_fact_incremental_merge(spark: SparkSession, line_source: str, invoice_path: str, track_path: str,
                                  out: str, files_per_batch: int | None = None) -> DataFrame:
-    """Merge arriving invoice lines into the sales fact by ``invoice_line_id``.
+    """Merge arriving invoice lines into the stored sales fact by ``invoice_line_id``.
 
-    Each batch writes its matched lines to ``fact/batch=<id>`` and its
-    unmatched lines to ``quarantine/batch=<id>``. The fact is read as the
-    latest delivery of every line id (a later batch replaces an earlier one),
-    so the merged fact never holds an id twice.
+    A repeated delivery replaces the earlier row in the fact's files. Lines without an invoice or a track are
+    merged into a quarantine table instead.
     """
-    invoice = spark.read.parquet(invoice_path).select(
-        "invoice_id", "customer_id", "invoice_date", "billing_address", "billing_city", "billing_state",
-        "billing_country", "billing_postal_code",
-    )
-    track = spark.read.parquet(track_path).select(
-        "track_id", F.col("name").alias("track_name"), "album_id", "media_type_id", "genre_id"
-    )
-    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
-    joined = (
-        lines.join(invoice.withColumn("_inv", F.lit(True)), "invoice_id", "left")
-        .join(track.withColumn("_trk", F.lit(True)), "track_id", "left")
-    )
-    matched = F.col("_inv").isNotNull() & F.col("_trk").isNotNull()
-    staged = joined.withColumn("_matched", matched).select(*FACT_COLUMNS, "_matched")
-    run_rows(
-        staged,
-        {
-            "fact": (F.col("_matched"), f"{out}/fact", list(FACT_COLUMNS)),
-            "quarantine": (~F.col("_matched"), f"{out}/quarantine", list(SCHEMAS["invoice_line"].names)),
-        },
-        f"{out}/_checkpoint",
-        "sales_fact_merge",
-    )
-    return merged_fact(spark, f"{out}/fact")
+    invoice, track = spark.read.parquet(invoice_path), spark.read.parquet(track_path)
 
+    def merge_lines(batch: DataFrame, batch_id: int) -> None:
+        merge(track_invoice_details(batch, track, invoice), "invoice_line_id", f"{out}/fact", batch_id)
+        unmatched = checked_lines(batch, invoice, track).where(F.col("reason").isin("missing_invoice", "missing_track"))
+        merge(unmatched.select(*SCHEMAS["invoice_line"].names), "invoice_line_id", f"{out}/quarantine", batch_id)
 
-def merged_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The merged fact: for each line id, the row from the latest batch that delivered it."""
-    from pyspark.sql import Window
-
-    rows = spark.read.parquet(path)
-    w = Window.partitionBy("invoice_line_id").orderBy(F.col("batch").desc())
-    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*FACT_COLUMNS)
+    lines = table_stream(spark, line_source, "invoice_line", files_per_batch)
+    run_batches(lines, f"{out}/_checkpoint", "sales_fact_merge", merge_lines)
+    return spark.read.schema(track_invoice_details(lines, track, invoice).schema).parquet(f"{out}/fact").select(*FACT_COLUMNS)

@@ -1,5 +1,6 @@
 """Streaming jobs: results equal the batch answer over everything delivered, across batches and restarts."""
 
+import datetime as dt
 import itertools
 import os
 import time
@@ -7,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from cratedig.streaming import sales_stream
+from cratedig.streaming import ledger, sales_stream
 from cratedig.sources.tables import table_path
 
 import compare
@@ -151,3 +152,47 @@ def test_incremental_merge_holds_each_line_once(spark, arrivals, tmp_path):
                                  spark.read.parquet(table_path(folder, "invoice")))
     assert got.count() == got.select("invoice_line_id").distinct().count()
     assert compare.as_bag(got.collect()) == compare.as_bag(want.collect()) == compare.as_bag(rerun.collect())
+    stored = spark.read.parquet(f"{out}/fact")
+    assert stored.count() == stored.select("invoice_line_id").distinct().count()
+
+
+def _store(spark, folder, lines, dates):
+    """A made-up store: lines (id, invoice, track, quantity) at 1.00 each, and the invoices' dates."""
+    spark.createDataFrame([(n, dt.datetime.fromisoformat(d)) for n, d in dates.items()], "invoice_id BIGINT, invoice_date TIMESTAMP_NTZ").selectExpr(
+        "invoice_id", "7L AS customer_id", "invoice_date", *[f"'x' AS billing_{c}" for c in ("address", "city", "state", "country", "postal_code")]
+    ).write.mode("overwrite").parquet(f"{folder}/invoice")
+    spark.range(1, 4).selectExpr("id AS track_id", "'t' AS name", "1L AS album_id", "1L AS media_type_id", "1L AS genre_id").write.mode("overwrite").parquet(f"{folder}/track")
+    for n, rows in enumerate(lines):
+        (spark.createDataFrame(rows, "invoice_line_id BIGINT, invoice_id BIGINT, track_id BIGINT, quantity INT")
+         .selectExpr("invoice_line_id", "invoice_id", "track_id", "CAST(1 AS DECIMAL(10,2)) AS unit_price", "quantity").coalesce(1).write.parquet(f"{folder}/made/part_{n}"))
+
+
+def test_lines_count_however_late_and_often_they_come(spark, tmp_path):
+    dates = {1: "2020-12-01 10:00:00", 2: "2020-01-05 00:00:00", 3: "2016-01-01 23:59:59"}
+    _store(spark, tmp_path, [[(1, 1, 1, 1), (2, 1, 2, None)], [(3, 2, 1, 5), (1, 1, 1, 1), (9, 8, 1, 1)], [(4, 3, 1, 2), (5, 2, 3, 1), (3, 2, 1, 5)]], dates)
+    for n in range(3):  # the job stops after each file
+        _stage(tmp_path, "made", [f"part_{n}"], tmp_path / "src")
+        daily = sales_stream.streaming_daily_sales(spark, str(tmp_path / "src"), str(tmp_path / "invoice"), str(tmp_path / "out"))
+    got = {(str(r.sale_day)[:10], r.invoices, r.lines, int(r.revenue)) for r in daily.collect()}
+    assert got == {("2020-12-01", 1, 2, 1), ("2020-01-05", 1, 2, 6), ("2016-01-01", 1, 1, 2)}
+
+
+def test_a_merge_that_stopped_half_way_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "IDS_PER_PART", 10)
+    _store(spark, tmp_path, [[(1, 1, 1, 1), (2, 1, 2, 1), (11, 1, 1, 1)], [(2, 1, 2, 8), (12, 1, 3, 1), (13, 1, 9, 1)]], {1: "2020-12-01 10:00:00"})
+    args = (spark, str(tmp_path / "src"), str(tmp_path / "invoice"), str(tmp_path / "track"), str(tmp_path / "out"))
+    _stage(tmp_path, "made", ["part_0"], tmp_path / "src")
+    sales_stream.sales_fact_incremental_merge(*args)
+
+    def stop(rows, path, *parts):
+        # As if the old part were gone and the new one not yet in its place.
+        (tmp_path / "out" / "fact" / "part=0").rename(tmp_path / "gone")
+        raise RuntimeError("stopped")
+
+    _stage(tmp_path, "made", ["part_1"], tmp_path / "src")
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped"):
+        m.setattr(ledger, "_write_parts", stop)
+        sales_stream.sales_fact_incremental_merge(*args)
+    got = sales_stream.sales_fact_incremental_merge(*args).collect()
+    assert sorted((r.invoice_line_id, r.quantity) for r in got) == [(1, 1), (2, 8), (11, 1), (12, 1)]
+    assert [r.invoice_line_id for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == [13]
