@@ -1,9 +1,9 @@
 """The store's eleven tables: declared schemas, reading, snapshots and schema changes.
 
 A store lives in a folder with one Parquet dataset per table
-(``<folder>/<table>.parquet``). Reading checks every declared column against
-its declared type and fails on a missing or incompatible column; columns the
-declaration does not name pass through unchanged.
+(``<folder>/<table>.parquet``). A plain read takes the declared schema as it is; a
+validating one fails on a missing or incompatible column and passes columns
+through that the declaration does not name.
 """
 
 from __future__ import annotations
@@ -182,15 +182,20 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder.
 
-    Only a session without that setting (a local test session) gets a fresh
-    folder under the system's temporary folder instead.
+    Only a local session without that setting gets a fresh folder under the
+    system's temporary folder instead; on a cluster, executors could not see it.
+
+    Checkpoints are removed once no DataFrame needs them any more.
     """
     sc = spark.sparkContext
+    sc._jsc.sc().conf().set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     base = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return base or current
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="cratedig-")
