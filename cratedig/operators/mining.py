@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 
 def co_purchase_track_pairs(invoice_line: DataFrame, min_support: int = 20) -> DataFrame:
-    """Unordered track pairs found together on at least ``min_support`` invoices."""
+    """Unordered track pairs found together on at least ``min_support`` invoices.
+
+    The largest invoices, one fewer than ``min_support``, are never paired out: a frequent pair must also be
+    on another invoice. Each track carries the set of them that it is on as bits, and the bits that two tracks
+    share add to their count. So an invoice with a tenth of all lines costs no more than its lines.
+    """
     items = invoice_line.select("invoice_id", "track_id").where(
         F.col("invoice_id").isNotNull() & F.col("track_id").isNotNull()
     ).distinct()
-    frequent = (
-        items.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support).select("track_id")
-    )
-    kept = items.join(frequent, "track_id", "left_semi")
-    a = kept.select("invoice_id", F.col("track_id").alias("track_a"))
-    b = kept.select("invoice_id", F.col("track_id").alias("track_b"))
+    sizes = items.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("size"))
+    largest = [r.invoice_id for r in sizes.orderBy(F.desc("size"), "invoice_id").limit(min(min_support - 1, 63)).collect()]
+    on_largest = F.coalesce(*[F.when(F.col("invoice_id") == n, 1 << bit) for bit, n in enumerate(largest)], F.lit(0)).cast("long")
+    frequent = items.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"), F.sum(on_largest).alias("bits")).where(F.col("n") >= min_support)
+    kept = items.where(on_largest == 0).join(frequent.select("track_id", "bits"), "track_id")
+    a, b = (kept.select("invoice_id", F.col("track_id").alias(f"track_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab")
     return (
         a.join(b, "invoice_id")
         .where(F.col("track_a") < F.col("track_b"))
-        .groupBy("track_a", "track_b")
-        .agg(F.count(F.lit(1)).alias("invoices_together"))
+        .groupBy("track_a", "track_b", F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))).alias("on_largest"))
+        .agg(F.count(F.lit(1)).alias("others"))
+        .select("track_a", "track_b", (F.col("others") + F.col("on_largest")).alias("invoices_together"))
         .where(F.col("invoices_together") >= min_support)
     )
 

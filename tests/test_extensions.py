@@ -1,6 +1,7 @@
 """Sketches, mining and models checked against brute force or held-out accuracy."""
 
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import duckdb
@@ -63,6 +64,16 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert abs(est - counts[track]) <= 0.001 * n
 
 
+@pytest.mark.parametrize("min_support", [1, 2, 4, 30])
+def test_co_purchase_pairs_with_very_large_invoices(spark, min_support):
+    rng = random.Random(min_support)
+    baskets = [set(range(60)), set(range(0, 80, 2)), set(range(3))] + [{rng.randrange(12) for _ in range(4)} for _ in range(60)]
+    lines = spark.createDataFrame([(n, t) for n, b in enumerate(baskets) for t in [*b, min(b)]], "invoice_id long, track_id long")
+    want = Counter(p for b in baskets for p in itertools.combinations(sorted(b), 2))
+    got = {(r.track_a, r.track_b): r.invoices_together for r in mining.co_purchase_track_pairs(lines, min_support).collect()}
+    assert got == {p: n for p, n in want.items() if n >= min_support}
+
+
 def test_co_purchase_pairs_brute_force(spark, sf001):
     got = {(r.track_a, r.track_b): r.invoices_together for r in mining.co_purchase_track_pairs(
         spark.read.parquet(f"{sf001}/invoice_line.parquet"), min_support=3).collect()}
