@@ -9,7 +9,8 @@ largest mean over its words, and that mean is its score.
 The chain is trained on a bounded sample of labelled texts, cut into short chains. Several learners take an
 equal part each, and their weights are averaged. Scoring reads whole texts.
 
-A null text, or one without a letter, is ``und`` with score 0.
+A null text, or one without a letter, is ``und`` with score 0, and so is every text if none was labelled. Of
+languages with equal means the first in order is taken. Repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
@@ -171,7 +172,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", sample_row
     )
     weights = np.zeros((SLOTS + size) * size)
     weights[learned["at"].to_numpy()] = learned["weight"].to_numpy() / learners
-    weights = weights.reshape(-1, size)
+    weights = weights.reshape(SLOTS + size, size)
     return Chain(languages, weights[:SLOTS], weights[SLOTS:])
 
 

@@ -13,7 +13,8 @@ needs to enter is a fixed count whatever the corpus, so the tables grow with it.
 to them. Both ways give the same scores.
 
 A null or empty text, or one without words, has no evidence and gets the score that the fitted curve
-gives to neutral evidence. Rows with a null label or text are not learned from.
+gives to neutral evidence. Rows with a null label or text are not learned from; repeated ones count as often
+as they occur. Without any labelled text, or any word in enough of them, no text is called toxic.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ class CompiledModel:
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Mean difference of the log-likelihoods per word of each text; 0 where there are no words."""
+        if not len(self.vocabulary):
+            return np.zeros(len(texts))
         ids, offsets = word_ids(texts, self.vocabulary)
         known = ids >= 0
         score = np.where(known, self.word[ids], 0.0)
@@ -257,13 +260,14 @@ def _compile(table: DataFrame, pairs: DataFrame) -> CompiledModel:
 
 
 def _calibrate(evidence: np.ndarray, label: np.ndarray) -> dict[str, float]:
-    """Slope and offset of a logistic curve, by Newton's method with a weak pull to 0."""
-    x, beta = np.stack([evidence, np.ones(len(evidence))], axis=1), np.zeros(2)
+    """Slope and offset of a logistic curve, by Newton's method with a weak pull to a curve that calls nothing toxic."""
+    x, start = np.stack([evidence, np.ones(len(evidence))], axis=1), np.array([0.0, -1.0])
+    beta = start.copy()
     scale = max(float(np.std(evidence)), 1e-6) if len(evidence) else 1.0
     x[:, 0] /= scale
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (label - p) - 0.01 * beta)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (label - p) - 0.01 * (beta - start))
         beta += step
         if np.abs(step).max() < 1e-8:
             break
