@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.operators import cleaning, learning, mining, quality, sketches
-from cratedig.plans import customers, facts, geography, products, risk, rollups, snapshots
+from cratedig.plans import customers, facts, geography, merging, products, profiles, releases, retention, risk, rollups, snapshots
 from cratedig.sources.tables import Store, describe_table, read_table, table_path, work_folder
 from cratedig.sources.tables import write_snapshot as write_snapshot_to
 from cratedig.streaming import sales_stream
@@ -579,3 +579,53 @@ def support_rep_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """What each support representative's customers spend, and how many are at risk."""
     s = clean_store(spark, folder)
     return risk.support_rep_portfolio(_fact(s), s.store_customer, s.employee)
+
+
+# Buyers, retention, releases and merged duplicates ------------------------------------------------
+
+def churn_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How common high risk is among customers of each age, gender, payment method and tenure type."""
+    s = clean_store(spark, folder)
+    return profiles.churn_risk_factors(
+        _fact(s), _line_invoice(s), s.store_customer, s.invoice, read_table(spark, folder, "customer_demographic"),
+        read_table(spark, folder, "invoice_payment"),
+    )
+
+
+def market_profile_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The USA's buyers, invoices and revenue by age, gender and payment method."""
+    return profiles.market_profile_breakdown(
+        _fact(clean_store(spark, folder)), read_table(spark, folder, "customer_demographic"), read_table(spark, folder, "invoice_payment")
+    )
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """What share of the customers won in each month buys in later months."""
+    return retention.customer_retention_cohorts(_fact(clean_store(spark, folder)))
+
+
+def regional_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers won, kept, regained and lost per home country and year."""
+    s = clean_store(spark, folder)
+    return retention.regional_churn(_fact(s), s.store_customer)
+
+
+def physical_release_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums that sell but exist in no physical format yet."""
+    s = clean_store(spark, folder)
+    return releases.physical_release_candidates(_fact(s), s.track, s.album, s.artist, s.media_type)
+
+
+def album_release_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The album table with release years, written beside a quarantine of unusable releases."""
+    return releases.album_release_years(spark, folder, work_folder(spark, "release-years"))
+
+
+def merge_store_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines after customers and tracks that were entered twice are merged."""
+    return merging.merge_store_duplicates(spark, folder, work_folder(spark, "merged-store"))
+
+
+def merge_catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that merging genres, media types, artists and albums replaced."""
+    return merging.merge_catalogue_duplicates(spark, folder, work_folder(spark, "merged-catalogue"))

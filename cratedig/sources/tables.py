@@ -68,6 +68,13 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Tables from outside the store's own exports, which few jobs need.
+SIDE_SCHEMAS: dict[str, StructType] = {
+    "album_release": _schema(("release_id", BIGINT), ("album_id", BIGINT), ("released", TEXT)),
+    "customer_demographic": _schema(("customer_id", BIGINT), ("birth_year", INT), ("gender", TEXT)),
+    "invoice_payment": _schema(("invoice_id", BIGINT), ("method", TEXT)),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds one of an incompatible type."""
@@ -92,7 +99,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     Declared columns come first, in declared order; extra columns follow as
     they are. Raises :class:`SchemaMismatch` on a missing or mistyped column.
     """
-    declared = SCHEMAS[table]
+    declared = (SCHEMAS | SIDE_SCHEMAS)[table]
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in declared.fields:
@@ -123,7 +130,7 @@ def read_table(spark: SparkSession, folder: str, table: str, validate: bool = Fa
     path = table_path(folder, table)
     if validate:
         return conform(spark.read.parquet(path), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return spark.read.schema((SCHEMAS | SIDE_SCHEMAS)[table]).parquet(path)
 
 
 class Store:
