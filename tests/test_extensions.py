@@ -199,7 +199,7 @@ def test_rollup_levels_total_the_same(spark, sf001):
 def test_churn_prediction_auc_on_held_out(spark, sf001):
     scored = jobs.churn_prediction(spark, sf001)
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
-    held = scored.sample(fraction=0.3, seed=101).collect()
+    held = scored.where(~learning.learned_from()).collect()
     pos = [r.churn_probability for r in held if r.label == 1]
     neg = [r.churn_probability for r in held if r.label == 0]
     assert pos and neg
