@@ -320,7 +320,8 @@ def top_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_track_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's top track by spend."""
-    return customers.top_track_per_customer(_fact(clean_store(spark, folder)))
+    s = clean_store(spark, folder)
+    return customers.top_track_per_customer(_line_invoice(s), s.track)
 
 
 def purchase_behavior(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,7 +124,7 @@ def market_reports(store: Store, fact: DataFrame, market: str, year: int) -> dic
         "customer_share_by_company": geography.customer_share_by_company(cbd),
         "revenue_by_location": geography.revenue_by_location(fact),
         "top_customers_by_country": geography.top_customers_by_country(cbd),
-        "top_track_per_customer": customers.top_track_per_customer(fact),
+        "top_track_per_customer": customers.top_track_per_customer(li, store.track),
         "purchase_behavior": customers.purchase_behavior(fact),
         "yearly_churn": customers.yearly_churn(fact),
         "monthly_churn": customers.monthly_churn(fact),

@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cratedig import jobs
-from cratedig.operators import learning, mining, quality, sketches
+from cratedig.operators import inner_products, learning, mining, quality, sketches
 from cratedig.sources.tables import SCHEMAS
 
 
@@ -207,6 +208,22 @@ def test_churn_prediction_auc_on_held_out(spark, sf001):
     assert wins / (len(pos) * len(neg)) >= 0.65
 
 
+@pytest.mark.parametrize("k", [1, 7, 60])
+def test_best_products_equal_scoring_every_pair(spark, monkeypatch, k):
+    monkeypatch.setattr(inner_products, "BLOCK_ITEMS", 16)
+    rng = np.random.default_rng(k)
+    users, items = rng.integers(-3, 4, (40, 3)), rng.integers(-3, 4, (50, 3)) * rng.integers(1, 9, (50, 1))
+    owned = [(u, i) for u in range(40) for i in range(50) if (u + i) % 7 == 0 or u == 3]
+    frames = [spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x.astype(float))], f"{name} int, features array<float>")
+              for name, x in (("user", users), ("item", items))]
+    got = {}
+    for r in inner_products.top_products(*frames, spark.createDataFrame(owned, "user int, item int"), k).orderBy("user", "rank").collect():
+        got.setdefault(r.user, []).append((-r.score, r.item))
+    scores = users @ items.T
+    want = {u: sorted((-float(scores[u, i]), i) for i in range(50) if (u, i) not in set(owned))[:k] for u in range(40)}
+    assert got == {u: best for u, best in want.items() if best}
+
+
 def test_recommendations_are_new_tracks(spark, sf0001):
     recs = jobs.track_recommendations(spark, sf0001)
     fact = jobs.track_invoice_details(spark, sf0001)

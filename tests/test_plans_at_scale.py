@@ -36,6 +36,13 @@ def test_home_counts_do_not_copy_lines(spark, sf0001, report):
     assert "Expand" not in plan
 
 
+def test_inactive_customers_need_the_sales_once(spark, sf0001):
+    report = jobs.inactive_customers(spark, sf0001)
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan or "ReusedSubquery" in plan
+
+
 def test_checkpoints_go_when_no_longer_needed(spark):
     tables.checkpoint_folder(spark)
     rows = spark.range(10).checkpoint()
