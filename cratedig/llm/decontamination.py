@@ -12,8 +12,8 @@ many words and the weight of their common shingles is at least ``similarity`` of
   two bits of some block. An index with all such variants of the items' blocks finds every pair within the radius.
 * The exact weighted similarity decides on each pair that is found.
 
-All steps are DataFrame operations. Only the benchmark's rarest shingles are broadcast, and only while
-there are at most ``BROADCAST_ROWS`` of them; beyond that both sides are shuffled by shingle.
+All steps are DataFrame operations. Only the benchmark's rarest shingles and the ids of documents that have one
+are broadcast, and only while there are at most ``BROADCAST_ROWS`` of them; beyond that both sides are shuffled.
 
 Null texts and texts without words have no shingles and no leaks; a text of fewer than five words is one
 shingle. Rows with a null id are left out, and rows that repeat an id are looked at one by one.
@@ -34,7 +34,7 @@ BLOCKS = 8
 # Two texts at a similarity of 0.8 differ in about 10 bits, and in more than this once in a thousand cases.
 RADIUS = 19
 BROADCAST_ROWS = 1_000_000
-_LANES = 0x0001000100010001
+_LANES = 0x0000000100000001
 
 
 def shingles(text: Column) -> Column:
@@ -52,15 +52,15 @@ def shingles(text: Column) -> Column:
 
 
 def simhash(hashes: Column) -> Column:
-    """Aggregate: for each bit, whether most of the hashes have it set. Exact for up to 65,535 hashes."""
+    """Aggregate: for each bit, whether most of the hashes have it set."""
     total = F.count(hashes)
     bits = []
-    for n in range(16):
-        # Four bits, sixteen places apart, are counted in the four quarters of one sum.
+    for n in range(32):
+        # Two bits, 32 places apart, are counted in the two halves of one sum.
         lane = F.sum(F.shiftrightunsigned(hashes, n).bitwiseAND(F.lit(_LANES)))
-        for quarter in range(4):
-            count = F.shiftrightunsigned(lane, 16 * quarter).bitwiseAND(F.lit(0xFFFF))
-            bits.append(F.when(count * 2 > total, F.shiftleft(F.lit(1).cast("long"), n + 16 * quarter)).otherwise(F.lit(0).cast("long")))
+        for half in range(2):
+            count = F.shiftrightunsigned(lane, 32 * half).bitwiseAND(F.lit(0xFFFFFFFF))
+            bits.append(F.when(count * 2 > total, F.shiftleft(F.lit(1).cast("long"), n + 32 * half)).otherwise(F.lit(0).cast("long")))
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
@@ -109,6 +109,10 @@ def benchmark_leaks(
         "id", "size", F.explode(F.array_distinct(F.array(at, F.greatest(at, F.lit(0))))).alias("at")
     ).distinct().checkpoint()
 
+    # Few documents have a window. While their ids are few too, the other texts are dropped where they lie.
+    placed = windows.select("id").distinct().checkpoint()
+    if placed.count() <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(placed), "id", "left_semi")
     inside = texts.join(windows, "id").select("id", "at", "size", shingles(F.col("text")).alias("s")).select(
         "id", "at", "size", F.explode(
             F.slice("s", F.greatest("at", F.lit(0)) + 1, F.col("size") + F.least("at", F.lit(0)))

@@ -4,9 +4,9 @@ A text is cut into parts. From each part on, the parts that together have at lea
 and all runs meet in one aggregation. The first place of a run, by document id and position, keeps it.
 Everywhere else the parts that it covers are removed.
 
-A part may start anywhere, best after a punctuation mark, a line break, or where a capitalised word follows
-one in lower case, as it does where a passage was pasted in mid-sentence. Of any ten neighbouring words of a
-text, the one that ranks first starts a part: such a word if there is one, and the one with the least hash
+A part may start anywhere, best where a sentence or line does, else after a pause mark or where a capitalised word
+follows one in lower case, as it does where a passage was pasted in mid-sentence. Of any ten neighbouring words
+of a text, the one that ranks first starts a part: of such words the best, and the one with the least hash
 among equals. So parts are short whether marks are dense, rare or missing, and as ranks depend on nearby words
 alone, a passage is cut alike wherever it stands. Any passage of fifty words has a whole run inside.
 Fewer than twenty words are common phrases and notices, and may repeat.
@@ -28,7 +28,8 @@ from cratedig.sources.tables import checkpoint_folder
 LEAST_RUN_WORDS = 20
 # Neighbouring words of which at least one starts a part. A passage of 3 * WINDOW + LEAST_RUN_WORDS words has a run inside.
 WINDOW = 10
-_ENDS = np.array([ord(c) for c in ".!?…。！？,;:"], dtype=np.uint32)
+_SENTENCE_ENDS = np.array([ord(c) for c in ".!?…。！？"], dtype=np.uint32)
+_PAUSES = np.array([ord(c) for c in ",;:"], dtype=np.uint32)
 
 
 def _first_ranked(rank: np.ndarray, of_text: np.ndarray) -> np.ndarray:
@@ -56,11 +57,13 @@ def parts_and_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         begins = np.diff(of_text, prepend=-1) > 0
         lines = np.cumsum(points == 10)
         capital = upper_case()[points[starts]]
-        marked = begins.copy()
-        marked[1:] |= np.isin(points[ends[:-1] - 1], _ENDS) | (lines[starts[1:]] > lines[ends[:-1] - 1]) | (capital[1:] & ~capital[:-1])
+        sentence, marked, before = begins.copy(), begins.copy(), points[ends[:-1] - 1]
+        sentence[1:] |= np.isin(before, _SENTENCE_ENDS) | (lines[starts[1:]] > lines[ends[:-1] - 1])
+        marked[1:] |= sentence[1:] | np.isin(before, _PAUSES) | (capital[1:] & ~capital[:-1])
         tokens = run_hashes(points, starts, ends)
         before = np.where(begins, np.uint64(0), np.roll(tokens, 1))
-        rank = (mix(before * np.uint64(31) + tokens) >> np.uint64(1)) | (~marked).astype(np.uint64) << np.uint64(63)
+        order = (~sentence).astype(np.uint64) + (~marked).astype(np.uint64)
+        rank = (mix(before * np.uint64(31) + tokens) >> np.uint64(2)) | order << np.uint64(62)
         at = np.flatnonzero(begins | _first_ranked(rank, of_text))
         limit = np.append(at, len(starts))
         behind = np.searchsorted(limit, at + LEAST_RUN_WORDS)
