@@ -630,3 +630,20 @@ def merge_store_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def merge_catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that merging genres, media types, artists and albums replaced."""
     return merging.merge_catalogue_duplicates(spark, folder, work_folder(spark, "merged-catalogue"))
+
+
+def retention_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """One album for each high-risk customer, to win them back."""
+    s = clean_store(spark, folder)
+    return retention.retention_offers(_fact(s), s.store_customer, s.album)
+
+
+def physical_launch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The albums to press and stock first in each entry city."""
+    s = clean_store(spark, folder)
+    return releases.physical_launch_plan(_fact(s), s.store_customer, s.track, s.album, s.artist, s.media_type)
+
+
+def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that cleaning the store changes, old and new."""
+    return snapshots.cleaning_change_log(spark, folder, work_folder(spark, "change-log"))

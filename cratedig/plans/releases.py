@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratedig.functions.columns import MONEY, line_amount
+from cratedig.functions.columns import MONEY, line_amount, percent
 from cratedig.functions.ranking import global_rank
+from cratedig.plans.geography import entry_city_per_country
 from cratedig.sources.tables import read_table, table_path, write_snapshot
 
 PHYSICAL = ("Compact disc", "Vinyl record", "Cassette tape")
@@ -64,3 +65,26 @@ def physical_release_candidates(fact: DataFrame, track: DataFrame, album: DataFr
     )
     candidates = sold.join(pressed, "album_id", "left_anti").join(named, "album_id")
     return global_rank(candidates, "revenue", "priority").select("album_id", "album_title", "artist_name", "revenue", "units", "buyers", "priority")
+
+
+def physical_launch_plan(fact: DataFrame, customer: DataFrame, track: DataFrame, album: DataFrame, artist: DataFrame, media_type: DataFrame,
+                         top_countries: int = 10, physical: tuple[str, ...] = PHYSICAL) -> DataFrame:
+    """For each entry city, the pressing candidates that its customers buy, and the share of local demand covered down to each."""
+    cities = entry_city_per_country(fact, customer, top_countries).select(F.col("country").alias("in_country"), F.col("city").alias("in_city"))
+    local = customer.select("customer_id", "country", "city").join(
+        cities, (F.col("country") == F.col("in_country")) & F.col("city").eqNullSafe(F.col("in_city")), "left_semi"
+    )
+    names = physical_release_candidates(fact, track, album, artist, media_type, physical).select("album_id", "album_title", "artist_name")
+    sold = fact.groupBy("customer_id", "album_id").agg(F.sum(line_amount()).alias("amount"), F.sum("quantity").alias("units")).join(
+        local, "customer_id"
+    ).groupBy("country", "city", "album_id").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        F.count(F.lit(1)).alias("buyers"),
+    ).join(names, "album_id")
+    city = Window.partitionBy("country", "city")
+    best_first = city.orderBy(F.desc("revenue"))  # equal revenues are covered together
+    return sold.select(
+        "country", "city", "album_id", "album_title", "artist_name", "revenue", "units", "buyers",
+        F.rank().over(best_first).cast("int").alias("priority"),
+        percent(F.sum("revenue").over(best_first), F.sum("revenue").over(city)).alias("cumulative_percent"),
+    )

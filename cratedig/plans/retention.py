@@ -1,11 +1,12 @@
-"""Whether customers come back: cohorts by first purchase, and customers won and lost per country."""
+"""Whether customers come back: cohorts by first purchase, customers won and lost per country, and offers to win them back."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.functions.columns import percent
+from cratedig.functions.columns import MONEY, line_amount, percent
+from cratedig.plans.risk import high_risk_customer
 
 
 def customer_retention_cohorts(fact: DataFrame) -> DataFrame:
@@ -52,3 +53,27 @@ def regional_churn(fact: DataFrame, customer: DataFrame) -> DataFrame:
         "country", F.col("years").cast("int").alias("years"), "active_customers", "new_customers", "retained_customers", "returned_customers",
         "lost_customers", percent("lost_customers", "earlier_customers").alias("churn_rate"),
     )
+
+
+def retention_offers(fact: DataFrame, customer: DataFrame, album: DataFrame, year: int = 2020) -> DataFrame:
+    """For each high-risk customer, the best-selling album of their favourite genre that they do not have.
+
+    Albums are numbered by revenue within their genre. The numbers that a customer has are in order, and as long as
+    the n-th of them is n, there is no gap; the first gap is the offer. So no customer meets the albums they lack.
+    """
+    risky = high_risk_customer(fact, customer, year).select("customer_id", "email", "support_rep_id")
+    amount = F.coalesce(F.sum(line_amount()), F.lit(0)).cast(MONEY).alias("amount")
+    own = fact.join(risky.select("customer_id"), "customer_id", "left_semi")
+    favourite = own.where("genre_id IS NOT NULL").groupBy("customer_id", "genre_id").agg(amount).groupBy("customer_id").agg(
+        F.min_by("genre_id", F.struct(-F.col("amount"), "genre_id")).alias("genre_id")
+    )
+    by_sales = Window.partitionBy("genre_id").orderBy(F.desc("amount"), "album_id")
+    listed = fact.where("genre_id IS NOT NULL").groupBy("genre_id", "album_id").agg(amount).join(
+        album.select("album_id", F.col("title").alias("album_title")), "album_id"
+    ).withColumn("place", F.row_number().over(by_sales))
+    have = own.select("customer_id", "album_id").distinct().join(favourite, "customer_id").join(listed, ["genre_id", "album_id"])
+    in_order = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    gap = have.select("customer_id", (F.col("place") == in_order).alias("no_gap")).groupBy("customer_id").agg((F.count_if("no_gap") + 1).alias("place"))
+    wanted = favourite.join(gap, "customer_id", "left").withColumn("place", F.coalesce("place", F.lit(1)))
+    offers = wanted.join(listed, ["genre_id", "place"], "left").select("customer_id", "genre_id", "album_id", "album_title")
+    return risky.join(offers, "customer_id", "left")

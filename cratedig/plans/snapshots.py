@@ -82,6 +82,30 @@ def clean_store_snapshot(spark: SparkSession, source: str, target: str) -> DataF
     )
 
 
+def cleaning_change_log(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Clean the raw store into ``target/snapshot`` and write what that changed, value by value, to ``target/changes``.
+
+    The raw tables can be restored from the snapshot and the log.
+    """
+    clean_store_snapshot(spark, source, f"{target}/snapshot")
+    raw, clean = Store.read(spark, source), Store.read(spark, f"{target}/snapshot")
+    for n, name in enumerate(("playlist", "track", "employee", "store_customer")):
+        before, after = raw.table(name), clean.table(name)
+        key, *values = before.columns
+        now = after.select(F.col(key), F.lit(True).alias("kept"), *[F.col(c).alias(f"new_{c}") for c in values])
+        changes = [
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value"), F.col(f"new_{c}").cast("string").alias("new_value"))
+            for c in values
+        ]
+        both = before.join(now, key, "left").select(F.col(key).alias("row_id"), "kept", F.inline(F.array(*changes)))
+        removed = F.col("kept").isNull()
+        both.where((removed & (F.col("column_name") == values[0])) | (~removed & ~F.col("old_value").eqNullSafe(F.col("new_value")))).select(
+            F.lit(name).alias("table_name"), "row_id", "column_name", F.when(removed, "removed").otherwise("updated").alias("change"),
+            "old_value", "new_value",
+        ).write.mode("append" if n else "overwrite").parquet(f"{target}/changes")
+    return spark.read.parquet(f"{target}/changes")
+
+
 def sales_fact_build(spark: SparkSession, snapshot: str, target: str) -> DataFrame:
     """Write the sales fact from a cleaned snapshot, partitioned by sale year, and read it back.
 
@@ -190,6 +214,6 @@ def add_release_year(spark: SparkSession, source: str, target: str) -> DataFrame
 
 
 __all__ = [
-    "TABLES", "ingest_store_tables", "clean_store_snapshot", "sales_fact_build", "read_fact",
+    "TABLES", "ingest_store_tables", "clean_store_snapshot", "cleaning_change_log", "sales_fact_build", "read_fact",
     "market_entry_report", "customer_profile_table", "add_release_year", "market_reports", "REPORTS",
 ]
