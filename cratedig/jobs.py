@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.operators import cleaning, learning, mining, quality, sketches
-from cratedig.plans import customers, facts, geography, merging, products, profiles, releases, retention, risk, rollups, snapshots
+from cratedig.plans import customers, facts, forecast, geography, merging, products, profiles, releases, retention, risk, rollups, snapshots
 from cratedig.sources.tables import Store, describe_table, read_table, table_path, work_folder
 from cratedig.sources.tables import write_snapshot as write_snapshot_to
 from cratedig.streaming import sales_stream
@@ -647,3 +647,8 @@ def physical_launch_plan(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that cleaning the store changes, old and new."""
     return snapshots.cleaning_change_log(spark, folder, work_folder(spark, "change-log"))
+
+
+def market_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of each billing country for the next half year, beside the last half year."""
+    return forecast.market_revenue_forecast(_fact(clean_store(spark, folder)))
