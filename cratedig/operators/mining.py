@@ -23,11 +23,14 @@ def co_purchase_track_pairs(invoice_line: DataFrame, min_support: int = 20) -> D
     items = invoice_line.select("invoice_id", "track_id").where(
         F.col("invoice_id").isNotNull() & F.col("track_id").isNotNull()
     ).distinct()
-    sizes = items.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("size"))
-    largest = [r.invoice_id for r in sizes.orderBy(F.desc("size"), "invoice_id").limit(min(min_support - 1, 63)).collect()]
-    on_largest = F.coalesce(*[F.when(F.col("invoice_id") == n, 1 << bit) for bit, n in enumerate(largest)], F.lit(0)).cast("long")
+    # Repeated lines may count here: whichever invoices are set aside, the pairs' counts are exact.
+    sizes = invoice_line.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").count()
+    largest = [r.invoice_id for r in sizes.orderBy(F.desc("count"), "invoice_id").limit(min(min_support - 1, 63)).collect()]
+    set_aside = F.col("invoice_id").isin(largest)
+    bit = F.coalesce(*[F.when(F.col("invoice_id") == n, 1 << place) for place, n in enumerate(largest)], F.lit(0)).cast("long")
+    on_largest = F.when(set_aside, bit).otherwise(0)
     frequent = items.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"), F.sum(on_largest).alias("bits")).where(F.col("n") >= min_support)
-    kept = items.where(on_largest == 0).join(frequent.select("track_id", "bits"), "track_id")
+    kept = items.where(~set_aside).join(frequent.select("track_id", "bits"), "track_id")
     a, b = (kept.select("invoice_id", F.col("track_id").alias(f"track_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab")
     return (
         a.join(b, "invoice_id")
