@@ -1,13 +1,16 @@
-"""Exact BM25 search: an inverted index in shards, searched with block-max pruning and merged.
+"""Exact BM25 search: an inverted index in shards, searched with block-max WAND pruning and merged.
 
 The index deals documents to shards. A shard holds a postings list per term, in blocks of neighbouring
-documents, and each block knows the highest weight that its term reaches in it. Term statistics come from all
-documents, so scores don't depend on the sharding, and the best of the shards' best are the best of all.
+documents. Each list knows the highest weight that its term reaches, and so does each of its blocks. Term
+statistics come from all documents, so scores don't depend on the sharding, and the best of the shards' best
+are the best of all.
 
-A search goes through a shard by ranges of documents, those with the highest bounds first. The bound of a
-range for a query is the sum of its terms' block maxima there. Once the k-th best score so far is above the
-bound of all ranges that are left, the search of the shard ends. Only ranges that can still matter are scored,
-and those exactly.
+A query comes with a threshold that its k-th best score reaches for certain: what it is among a sixteenth of
+the documents. The lists of frequent words, whose highest weights together stay well below the threshold,
+lift no document over it, so each document that can matter, each pivot, is in one of the other lists. Only
+these are gone through, for all documents of the shard at once. What a document has from them, with the
+block maxima of the lists passed over, bounds its score. Documents whose bound reaches the threshold are
+scored exactly from their own terms. So a shard only returns documents that may be among the best of all.
 
 Null or empty texts and texts without words are in no postings list and find nothing. Rows with a null id are
 left out. Equal scores go by the lesser id.
@@ -15,23 +18,35 @@ left out. Equal scores go by the lesser id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.dataset import dataset
 from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratedig.llm.byte_pairs import gather
 from cratedig.llm.text import words
-from cratedig.sources.tables import checkpoint_folder, work_folder
+from cratedig.sources.tables import checkpoint_folder, stored
 
 K1, B = 1.2, 0.75
-# Documents of a shard, and of a block of its postings lists.
-SHARD_DOCS = 4096
+# Postings of a shard, at which it takes no more documents, and documents of a block of its lists.
+SHARD_POSTINGS = 3_000_000
 BLOCK_DOCS = 64
+# The part of the threshold that the lists passed over may reach together.
+PASSED_OVER = 0.2
+# One in so many documents is searched first, for the thresholds.
+FIRST_SEARCHED = 16
+# Sums of the same weights in another order differ by less.
+_SLACK = 1e-6
+# Scores that are equal to so many decimal places are ties.
+_DIGITS = 9
+# Terms of documents that are looked up at a time.
+_LOOKED_UP = 1 << 20
+# Documents whose terms a task counts at a time.
+_COUNTED = 1024
 # Queries that a task keeps at a time.
 QUERY_BATCH = 256
 
@@ -47,53 +62,68 @@ def term_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     return hashes[at], np.diff(np.append(at, len(hashes))), np.searchsorted(of_text[at], np.arange(len(texts) + 1)), np.diff(offsets)
 
 
+def _ranges(values: np.ndarray, limits: list[tuple[int, int]]) -> np.ndarray:
+    """The values in all the given ranges, one range after another."""
+    return np.concatenate([values[:0], *(values[first:last] for first, last in limits)])
+
+
 class Shard:
-    """The postings lists of some documents, with the highest weight of each term in each block."""
-
-    def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, owner: np.ndarray):
-        order = np.lexsort((owner, terms))
-        terms, self.weights, self.owner = terms[order], weights[order], owner[order]
-        self.ids, self.blocks = ids, -(-len(ids) // BLOCK_DOCS)
-        self.terms, self.starts = np.unique(terms, return_index=True)
-        self.ends = np.append(self.starts[1:], len(terms))[:len(self.terms)]
-        block = self.owner // BLOCK_DOCS
-        new = np.append(True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1]))[:len(terms)]
-        self.block_at = np.flatnonzero(new)
-        self.block_of = block[self.block_at]
-        self.block_most = np.maximum.reduceat(self.weights, self.block_at) if len(terms) else self.weights
-        self.first_block = np.searchsorted(self.block_at, self.starts)
-        self.last_block = np.searchsorted(self.block_at, self.ends)
-        self.block_end = np.append(self.block_at[1:], len(terms))[:len(self.block_at)]
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` documents with the highest sums of term weights, best first."""
-        at = np.searchsorted(self.terms, terms)
-        known = np.append(self.terms, np.uint64(0))[at] == terms
-        at, weights = at[known & (at < len(self.terms))], weights[known & (at < len(self.terms))]
-        count = self.last_block[at] - self.first_block[at]
-        entry = gather(self.first_block[at], count)
-        factor = np.repeat(weights, count)
-        block = self.block_of[entry]
-        bound = np.bincount(block, self.block_most[entry] * factor, minlength=self.blocks)
-        order = np.argsort(block, kind="stable")
-        entry, factor, limits = entry[order], factor[order], np.searchsorted(block[order], np.arange(self.blocks + 1))
-        best: list[tuple[float, int]] = []
-        by_bound, step, first = np.argsort(-bound, kind="stable"), 4, 0
-        while first < len(by_bound):
-            chosen = by_bound[first:first + step]
-            least = best[-1][0] if len(best) == k else 0.0
-            chosen = chosen[(bound[chosen] > 0) & (bound[chosen] >= least - 1e-9)]
-            if not len(chosen):
-                break
-            part = gather(limits[chosen], limits[chosen + 1] - limits[chosen])
-            size = self.block_end[entry[part]] - self.block_at[entry[part]]
-            posting = gather(self.block_at[entry[part]], size)
-            found, own = np.unique(self.owner[posting], return_inverse=True)
-            score = np.bincount(own, self.weights[posting] * np.repeat(factor[part], size))
-            best += zip(score.tolist(), self.ids[found].tolist(), strict=True)
-            best = sorted(best, key=lambda x: (-round(x[0], 9), x[1]))[:k]
-            first, step = first + step, step * 2
-        return best
+    """The postings lists of some documents, with the highest weight of each term in each block, and the documents' own terms."""
+
+    def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, limits: np.ndarray):
+        self.ids, self.own_weights = ids, weights
+        self.blocks = -(-len(ids) // BLOCK_DOCS)
+        self.terms, own = np.unique(terms, return_inverse=True)
+        owner = np.repeat(np.arange(len(ids)), np.diff(limits))
+        # Documents list their terms in order, so these keys are sorted.
+        self.own_terms = owner * len(self.terms) + own
+        order = np.argsort(own, kind="stable")
+        own, self.owner, self.weights = own[order], owner[order], weights[order]
+        self.starts = np.searchsorted(own, np.arange(len(self.terms) + 1))
+        # Blocks are numbered through all lists; ``block_of`` is the range of documents that each covers.
+        key = own * self.blocks + self.owner // BLOCK_DOCS
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        self.block_of = key[first] % self.blocks
+        self.block_most = np.maximum.reduceat(self.weights, first)
+        self.first_block = np.searchsorted(first, self.starts)
+        self.most = np.maximum.reduceat(self.block_most, self.first_block[:-1])
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents that reach ``least``, by their sums of term weights."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        at, weights = at[known], weights[known]
+        bound, size = weights * self.most[at], self.starts[at + 1] - self.starts[at]
+        order = np.argsort(bound / size)
+        passed = np.searchsorted(np.cumsum(bound[order]), PASSED_OVER * least)
+        rest, pivots = order[:passed], order[passed:]
+        lists = list(zip(self.starts[at[pivots]].tolist(), self.starts[at[pivots] + 1].tolist(), strict=True))
+        score = np.bincount(
+            _ranges(self.owner, lists), _ranges(self.weights, lists) * np.repeat(weights[pivots], size[pivots]), minlength=len(self.ids)
+        )
+        if len(score) >= k:
+            least = max(least, np.partition(score, -k)[-k])
+        count = self.first_block[at[rest] + 1] - self.first_block[at[rest]]
+        block = gather(self.first_block[at[rest]], count)
+        more = np.bincount(self.block_of[block], self.block_most[block] * np.repeat(weights[rest], count), minlength=self.blocks)
+        score += np.repeat(more, BLOCK_DOCS)[:len(score)]
+        found = np.flatnonzero((score > 0) & (score >= least - _SLACK))
+        exact = self._exact(found, at, weights)
+        best = np.lexsort((self.ids[found], -exact.round(_DIGITS)))[:k]
+        best = best[(exact[best] > 0) & (exact[best] >= least - _SLACK)]
+        return self.ids[found[best]], exact[best]
+
+    def _exact(self, docs: np.ndarray, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The scores of some documents, added up in the order of the query's terms, so that equal texts have equal scores."""
+        out = np.zeros(len(docs))
+        step = max(_LOOKED_UP // max(len(at), 1), 1)
+        for n in range(0, len(docs), step):
+            some = docs[n:n + step]
+            keys = (some[:, None] * len(self.terms) + at).ravel()
+            own = np.minimum(np.searchsorted(self.own_terms, keys), len(self.own_terms) - 1)
+            value = np.where(self.own_terms[own] == keys, self.own_weights[own], 0.0) * np.tile(weights, len(some))
+            out[n:n + step] = np.bincount(np.repeat(np.arange(len(some)), len(at)), value, minlength=len(some))
+        return out
 
 
 def search(
@@ -127,29 +157,58 @@ def search(
     size, total = statistics.where("term = 0").select("docs", "words").first() or (0, 0)
     rarity = F.log(1 + (size - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     weighted = asked.select("query", F.inline(terms_of("text"))).join(statistics.where("term != 0"), "term").groupBy("query").agg(
-        F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight"))).alias("terms")
+        F.array_sort(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight")))).alias("terms")
     ).checkpoint()
     mean = total / max(size, 1)
 
-    folder = f"{work_folder(spark, 'queries')}/terms"
-    weighted.write.parquet(folder)
+    def best(rows: DataFrame, asked: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query").orderBy(F.desc(F.round("score", _DIGITS)), "id")
+        found = rows.mapInArrow(_finder(asked.inputFiles(), mean, k), "query long, id long, score double")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
-        for batch in batches:
-            for n in range(0, len(batch), SHARD_DOCS):
-                part = batch.slice(n, SHARD_DOCS)
-                terms, times, limits, sizes = term_counts(part.column(1).to_pylist())
-                owner = np.repeat(np.arange(len(part)), np.diff(limits))
-                weights = times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[owner] / max(mean, 1)))
-                shard = Shard(part.column(0).to_numpy(), terms, weights, owner)
-                for asked in dataset(root, filesystem=files, format="parquet").to_batches(batch_size=QUERY_BATCH):
-                    yield _best(shard, asked, k)
+    with stored(weighted.withColumn("least", F.lit(0.0)), "queries") as asked:
+        some = texts.where(F.pmod(F.xxhash64("id"), F.lit(FIRST_SEARCHED)) == 0)
+        least = best(some, asked).where(F.col("rank") == k).select("query", F.col("score").alias("least")).checkpoint()
+    with stored(weighted.join(least, "query", "left").na.fill(0.0, "least"), "queries") as asked:
+        found = best(texts, asked).checkpoint()
+    return found.select(F.col("query").alias(query_id), "rank", F.col("id").alias(id), "score")
 
-    best = Window.partitionBy("query").orderBy(F.desc(F.round("score", 9)), "id")
-    return texts.mapInArrow(find, "query long, id long, score double").withColumn("rank", F.row_number().over(best)).where(
-        F.col("rank") <= k
-    ).select(F.col("query").alias(query_id), "rank", F.col("id").alias(id), "score")
+
+def _finder(queries: list[str], mean: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Search each shard of a task's documents for all queries in the given files."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, mean):
+            for path in queries:
+                files, name = FileSystem.from_uri(path)
+                with files.open_input_file(name) as file:
+                    for asked in ParquetFile(file).iter_batches(QUERY_BATCH):
+                        yield _best(shard, asked, k)
+
+    return find
+
+
+def _shards(batches: Iterator[pa.RecordBatch], mean: float) -> Iterator[Shard]:
+    """Shards of neighbouring documents, by their number of postings."""
+    parts, size = [], 0
+    for batch in batches:
+        for n in range(0, len(batch), _COUNTED):
+            part = batch.slice(n, _COUNTED)
+            terms, times, limits, sizes = term_counts(part.column(1).to_pylist())
+            length = np.repeat(sizes, np.diff(limits))
+            weights = times * (K1 + 1) / (times + K1 * (1 - B + B * length / max(mean, 1)))
+            parts.append((part.column(0).to_numpy(), terms, weights, np.diff(limits)))
+            size += len(terms)
+            if size >= SHARD_POSTINGS:
+                yield _shard(parts)
+                parts, size = [], 0
+    if size:
+        yield _shard(parts)
+
+
+def _shard(parts: list[tuple[np.ndarray, ...]]) -> Shard:
+    ids, terms, weights, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
+    return Shard(ids, terms, weights, np.append(0, np.cumsum(counts)))
 
 
 def _best(shard: Shard, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -157,12 +216,12 @@ def _best(shard: Shard, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
     pairs = asked.column("terms")
     limits, values = pairs.offsets.to_numpy(), pairs.values
     terms, weights = values.field("term").to_numpy().view(np.uint64), values.field("weight").to_numpy()
-    query, found = [], []
-    for n, own in enumerate(asked.column("query").to_pylist()):
-        best = shard.search(terms[limits[n]:limits[n + 1]], weights[limits[n]:limits[n + 1]], k)
-        query += [own] * len(best)
-        found += best
+    found = [
+        shard.search(terms[first:last], weights[first:last], k, least)
+        for first, last, least in zip(limits[:-1], limits[1:], asked.column("least").to_pylist(), strict=True)
+    ]
     return pa.RecordBatch.from_arrays(
-        [pa.array(query, type=pa.int64()), pa.array([i for _, i in found], type=pa.int64()), pa.array([s for s, _ in found], type=pa.float64())],
+        [asked.column("query").take(pa.array(np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found]))),
+         *(pa.array(np.concatenate(column)) for column in zip(*found, strict=True))],
         names=["query", "id", "score"],
     )
