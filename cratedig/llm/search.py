@@ -6,11 +6,12 @@ statistics come from all documents, so scores don't depend on the sharding, and
 are the best of all.
 
 A query comes with a threshold that its k-th best score reaches for certain: what it is among a sixteenth of
-the documents. The lists of frequent words, whose highest weights together stay well below the threshold,
+the documents, which are searched before with a threshold from a sixteenth of them, and so on from a few
+thousand documents. So each search finds about as many rows for a query, however many shards there are. The lists of frequent words, whose highest weights together stay well below the threshold,
 lift no document over it, so each document that can matter, each pivot, is in one of the other lists. Only
 these are gone through, for all documents of the shard at once. What a document has from them, with the
 block maxima of the lists passed over, bounds its score. Documents whose bound reaches the threshold are
-scored exactly from their own terms. So a shard only returns documents that may be among the best of all.
+scored exactly from their own terms.
 
 Null or empty texts and texts without words are in no postings list and find nothing. Rows with a null id are
 left out. Equal scores go by the lesser id.
@@ -37,8 +38,9 @@ SHARD_POSTINGS = 3_000_000
 BLOCK_DOCS = 64
 # The part of the threshold that the lists passed over may reach together.
 PASSED_OVER = 0.2
-# One in so many documents is searched first, for the thresholds.
-FIRST_SEARCHED = 16
+# At most about so many documents give the first thresholds; from then on, each search takes in so many times more.
+FIRST_DOCS = 4096
+STEP = 16
 # Sums of the same weights in another order differ by less.
 _SLACK = 1e-6
 # Scores that are equal to so many decimal places are ties.
@@ -166,24 +168,55 @@ def search(
         found = rows.mapInArrow(_finder(asked.inputFiles(), mean, k), "query long, id long, score double")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    with stored(weighted.withColumn("least", F.lit(0.0)), "queries") as asked:
-        some = texts.where(F.pmod(F.xxhash64("id"), F.lit(FIRST_SEARCHED)) == 0)
-        least = best(some, asked).where(F.col("rank") == k).select("query", F.col("score").alias("least")).checkpoint()
-    with stored(weighted.join(least, "query", "left").na.fill(0.0, "least"), "queries") as asked:
-        found = best(texts, asked).checkpoint()
+    def part(share: float) -> DataFrame:
+        return texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < (1 << 40) * share)
+
+    shares = [1.0]
+    while size * shares[-1] > FIRST_DOCS:
+        shares.append(shares[-1] / STEP)
+    with stored(part(shares[-1]).repartition(1), "first-searched") as first:
+        least = weighted.mapInArrow(_thresholds(first.inputFiles(), mean, k), "query long, least double").checkpoint()
+    for share in reversed(shares[:-1] or shares):
+        with stored(weighted.join(least, "query"), "queries") as asked:
+            found = best(part(share), asked).checkpoint()
+        least = weighted.select("query").join(
+            found.where(F.col("rank") == k).select("query", F.col("score").alias("least")), "query", "left"
+        ).na.fill(0.0, "least")
     return found.select(F.col("query").alias(query_id), "rank", F.col("id").alias(id), "score")
 
 
+def _read(paths: list[str], rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of some Parquet files that this run wrote to the shared folder."""
+    for path in paths:
+        files, name = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        with files.open_input_file(name) as file:
+            yield from ParquetFile(file).iter_batches(rows)
+
+
+def _thresholds(docs: list[str], mean: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The k-th best score of each query among the few documents in the given files, 0 if fewer match."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = None
+        for asked in batches:
+            shards = shards or list(_shards(_read(docs, _COUNTED), mean))
+            least = np.zeros(len(asked))
+            for shard in shards:
+                scores = [found[-1] if len(found) == k else 0.0 for _, found in _searched(shard, asked, k)]
+                least = np.maximum(least, scores)
+            yield pa.RecordBatch.from_arrays([asked.column("query"), pa.array(least)], names=["query", "least"])
+
+    return find
+
+
 def _finder(queries: list[str], mean: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Search each shard of a task's documents for all queries in the given files."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, mean):
-            for path in queries:
-                files, name = FileSystem.from_uri(path)
-                with files.open_input_file(name) as file:
-                    for asked in ParquetFile(file).iter_batches(QUERY_BATCH):
-                        yield _best(shard, asked, k)
+            for asked in _read(queries, QUERY_BATCH):
+                yield _best(shard, asked, k)
+            del shard  # before the next one is built
 
     return find
 
@@ -201,27 +234,30 @@ def _shards(batches: Iterator[pa.RecordBatch], mean: float) -> Iterator[Shard]:
             size += len(terms)
             if size >= SHARD_POSTINGS:
                 yield _shard(parts)
-                parts, size = [], 0
+                size = 0
     if size:
         yield _shard(parts)
 
 
 def _shard(parts: list[tuple[np.ndarray, ...]]) -> Shard:
+    """A shard of all parts, which are let go."""
     ids, terms, weights, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
+    parts.clear()
     return Shard(ids, terms, weights, np.append(0, np.cumsum(counts)))
 
 
-def _best(shard: Shard, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """The shard's best documents for each query of a batch."""
+def _searched(shard: Shard, asked: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What the shard finds for each query of a batch."""
     pairs = asked.column("terms")
     limits, values = pairs.offsets.to_numpy(), pairs.values
     terms, weights = values.field("term").to_numpy().view(np.uint64), values.field("weight").to_numpy()
-    found = [
-        shard.search(terms[first:last], weights[first:last], k, least)
-        for first, last, least in zip(limits[:-1], limits[1:], asked.column("least").to_pylist(), strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(
-        [asked.column("query").take(pa.array(np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found]))),
-         *(pa.array(np.concatenate(column)) for column in zip(*found, strict=True))],
-        names=["query", "id", "score"],
-    )
+    least = asked.column("least").to_pylist() if "least" in asked.schema.names else [0.0] * len(asked)
+    for first, last, bound in zip(limits[:-1], limits[1:], least, strict=True):
+        yield shard.search(terms[first:last], weights[first:last], k, bound)
+
+
+def _best(shard: Shard, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The shard's best documents for each query of a batch."""
+    found = list(_searched(shard, asked, k))
+    query = asked.column("query").take(pa.array(np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found])))
+    return pa.RecordBatch.from_arrays([query, *(pa.array(np.concatenate(c)) for c in zip(*found, strict=True))], names=["query", "id", "score"])

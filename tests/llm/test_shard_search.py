@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cratedig.llm import search
 from cratedig.llm.search import Shard
 
 
@@ -28,3 +29,14 @@ def test_pruning_loses_no_document_that_reaches_the_threshold(documents, part):
         least = part * score[best[-1]]
         ids, found = shard.search(asked, factor, 10, least)
         assert ids.tolist() == best and found == pytest.approx(score[best])
+
+
+def test_thresholds_from_parts_of_the_documents_change_no_result(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(n, " ".join(f"w{int(w)}" for w in rng.random(rng.integers(1, 40)) ** 3 * 400)) for n in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    queries = docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")
+    plain = search.search(docs, queries).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "FIRST_DOCS", 20)
+    steps = search.search(docs, queries).orderBy("query_id", "rank").collect()
+    assert len(plain) == 300 and [r[:3] for r in plain] == [r[:3] for r in steps]
