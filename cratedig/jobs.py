@@ -10,11 +10,13 @@ thresholds.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cratedig.operators import cleaning, learning, mining, quality, sketches
 from cratedig.plans import customers, facts, forecast, geography, merging, products, profiles, releases, retention, risk, rollups, snapshots
-from cratedig.sources.tables import Store, describe_table, read_table, table_path, work_folder
+from cratedig.sources.tables import Store, checkpoint_folder, describe_table, read_table, table_path, work_folder
 from cratedig.sources.tables import write_snapshot as write_snapshot_to
 from cratedig.streaming import sales_stream
 
@@ -511,8 +513,9 @@ def market_entry_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_profile_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The buyer profile table, rebuilt and read back."""
-    return snapshots.customer_profile_table(spark, folder, work_folder(spark, "profiles"))
+    """The buyer profile table of a store, refreshed in its own place under the shared folder and read back."""
+    store = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return snapshots.customer_profile_table(spark, folder, f"{checkpoint_folder(spark).rstrip('/')}/profiles-{store}")
 
 
 def add_release_year(spark: SparkSession, folder: str) -> DataFrame:

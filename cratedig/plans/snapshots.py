@@ -24,6 +24,7 @@ from cratedig.sources.tables import (
     read_table,
     table_path,
     write_snapshot,
+    write_version,
 )
 
 
@@ -193,17 +194,16 @@ def market_entry_report(spark: SparkSession, source: str, target: str, market: s
 
 
 def customer_profile_table(spark: SparkSession, source: str, target: str, year: int = 2020) -> DataFrame:
-    """Write one profile row per buyer, keyed by customer, replacing the previous profiles.
+    """Refresh the table of buyer profiles at ``target``: one row per ``customer_id``.
 
-    Meant to run after each sales load: the table at ``target`` is rebuilt from
-    the current store, one row per ``customer_id``, and read back.
+    Meant to run after each sales load. The profiles come from the current store
+    and become the table's newest version (see ``latest_version``).
     """
     store = cleaning.clean_store(Store.read(spark, source))
     fact = facts.sales_fact(store)
     profiles = risk.customer_lifetime_value(fact, store.store_customer, store.album, store.artist, store.genre,
                                             year=year)
-    write_snapshot(profiles.repartition("customer_id"), target)
-    return spark.read.parquet(target)
+    return write_version(profiles.repartition("customer_id"), target)
 
 
 def add_release_year(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -227,6 +227,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of a table that :func:`write_version` keeps."""
+    done = [v for v in _versions(spark, path) if is_complete(spark, f"{path}/version={v}")]
+    return f"{path}/version={max(done)}" if done else None
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    files, target = _file_system(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
+    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Refresh the table at ``path`` by a complete new version, and read that back.
+
+    Earlier versions stay, so whoever reads one can finish, and a write that stops half-way is never read. Give
+    each table one writer at a time, and remove old versions when nobody needs them.
+    """
+    target = f"{path}/version={max(_versions(df.sparkSession, path), default=0) + 1}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 @contextmanager
 def stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Keep ``df`` as a Parquet table in a fresh folder while the block runs, and remove that folder after it.

@@ -1,11 +1,13 @@
 """Jobs that write tables: idempotent reruns, complete snapshots and read-back equality."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cratedig import jobs
 from cratedig.plans import snapshots
-from cratedig.sources.tables import TABLES, Store, table_path
+from cratedig.sources.tables import TABLES, Store, latest_version, table_path
 
 
 def _bag(df):
@@ -72,3 +74,15 @@ def test_add_release_year_fails_when_present(spark, sf0001, scratch):
 def test_profile_table_one_row_per_buyer(spark, sf0001, scratch):
     prof = snapshots.customer_profile_table(spark, sf0001, f"{scratch}/profiles")
     assert prof.count() == prof.select("customer_id").distinct().count() > 0
+
+
+def test_profile_table_is_refreshed_in_place(spark, sf0001):
+    first, second = jobs.customer_profile_table(spark, sf0001), jobs.customer_profile_table(spark, sf0001)
+    folders = {df.inputFiles()[0].rsplit("/", 2)[0] for df in (first, second)}
+    assert len(folders) == 1 and _bag(first) == _bag(second)
+    (folder,) = folders
+    newest = latest_version(spark, folder)
+    assert second.inputFiles()[0].startswith(newest) and not first.inputFiles()[0].startswith(newest)
+    spark.range(1).write.parquet(f"{folder}/version=999")
+    (Path(folder.removeprefix("file://")) / "version=999" / "_SUCCESS").unlink()
+    assert latest_version(spark, folder) == newest  # a version without an end is not read
