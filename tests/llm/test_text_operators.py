@@ -204,6 +204,16 @@ def test_rare_toxic_expressions_count_in_a_large_corpus(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], rel=1e-6) and scores[0][0] > scores[0][1] == scores[0][2] == scores[0][3]
 
 
+def test_a_large_model_scores_texts_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(toxicity, "_LOOKED_UP", 50)
+    labelled = spark.createDataFrame([(prose(n % 9, 30), n % 2) for n in range(60)], "text string, label int")
+    scored = toxicity.with_score(frame(spark, [prose(3, 40), None, "", prose(3, 40), "unseen"]).coalesce(1), toxicity.fit(labelled, label="label"))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    first, null, empty, again, unseen = [r.toxicity for r in scored.collect()]
+    assert first == pytest.approx(again) and first != null == empty == unseen
+
+
 def test_texts_that_do_not_calibrate_are_counted(spark):
     rows = [(f"n{n} " + " ".join(f"w{n // 5}x{k}" for k in range(9)), n % 2) for n in range(100)]
     model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"), label="label", calibration_rows=0)
