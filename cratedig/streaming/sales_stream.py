@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from cratedig.functions.columns import MONEY, line_amount
 from cratedig.plans.facts import FACT_COLUMNS, track_invoice_details
-from cratedig.sources.tables import SCHEMAS
+from cratedig.sources.tables import SCHEMAS, deal_finely
 from cratedig.streaming.ledger import add_new, id_range, merge, run_batches
 
 
 def table_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of one store table's rows from Parquet files arriving under ``source``."""
+    deal_finely(spark, source)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
