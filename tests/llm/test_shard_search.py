@@ -40,3 +40,11 @@ def test_thresholds_from_parts_of_the_documents_change_no_result(spark, monkeypa
     monkeypatch.setattr(search, "FIRST_DOCS", 20)
     steps = search.search(docs, queries).orderBy("query_id", "rank").collect()
     assert len(plain) == 300 and [r[:3] for r in plain] == [r[:3] for r in steps]
+
+
+def test_tasks_get_few_texts_at_a_time(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, 10_000)
+    docs = spark.createDataFrame([(1, "one two"), (2, "two three")], "doc_id long, text string")
+    assert search.search(docs, docs.withColumnRenamed("doc_id", "query_id"), k=1).count() == 2
+    assert int(spark.conf.get(key)) <= 2048
