@@ -36,6 +36,18 @@ def test_home_counts_do_not_copy_lines(spark, sf0001, report):
     assert "Expand" not in plan
 
 
+def test_sums_per_invoice_need_no_shuffle_after_the_sales_join(spark, sf0001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        per_invoice = jobs.track_invoice_details(spark, sf0001).groupBy("invoice_id").count()
+        plan = per_invoice._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("Exchange hashpartitioning") == 4  # two for each of the two joins
+
+
 def test_inactive_customers_need_the_sales_once(spark, sf0001):
     report = jobs.inactive_customers(spark, sf0001)
     report.collect()
