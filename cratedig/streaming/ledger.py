@@ -18,6 +18,8 @@ from cratedig.sources.tables import is_complete
 
 # Ids of one part; a part of the sales fact then takes a few hundred megabytes.
 IDS_PER_PART = 5_000_000
+# Ids that are merged in one task, some megabytes of the sales fact.
+IDS_PER_TASK = 100_000
 
 
 def id_range(column: str) -> Column:
@@ -71,16 +73,20 @@ def merge(rows: DataFrame, key: str, path: str, batch_id: int) -> None:
     """Put the rows in a table that holds each key once; a row replaces the one that had its key.
 
     The touched parts are first written in full beside the table. A stop while they replace the old parts then
-    loses nothing, since the replayed batch finds them there.
+    loses nothing, since the replayed batch finds them there. The first batch has nothing to lose and goes straight in.
+
+    Rows are moved once, by ranges of ids, which both finds repeated keys and keeps parts in few files.
     """
     beside = f"{path}-merging"
-    merged = rows.dropDuplicates([key]).withColumns({"part": id_range(key), "batch": F.lit(batch_id).cast("long")})
+    few = F.expr(f"`{key}` div {IDS_PER_TASK}")
+    merged = rows.withColumns({"part": id_range(key), "few": few}).repartition("few").dropDuplicates(["part", "few", key]).drop("few")
+    if not batch_id:
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+        return
+    merged = merged.withColumn("batch", F.lit(batch_id).cast("long"))
     written = is_complete(rows.sparkSession, beside) and _read(merged, beside).where(F.col("batch") == batch_id).limit(1).count()
     if not written:
-        table = merged
-        if batch_id:
-            old = merged.sparkSession.read.schema(StructType([f for f in merged.schema if f.name != "batch"])).parquet(path)
-            kept = old.where(_touched(merged)).join(merged.select(key), key, "left_anti")
-            table = merged.unionByName(kept.withColumn("batch", F.lit(batch_id).cast(LongType())))
-        table.write.mode("overwrite").parquet(beside)
+        old = merged.sparkSession.read.schema(StructType([f for f in merged.schema if f.name != "batch"])).parquet(path)
+        kept = old.where(_touched(merged)).join(merged.select(key), key, "left_anti")
+        merged.unionByName(kept.withColumn("batch", F.lit(batch_id).cast(LongType()))).write.mode("overwrite").parquet(beside)
     _write_parts(_read(merged, beside).drop("batch"), path, "part")

@@ -177,6 +177,15 @@ def test_lines_count_however_late_and_often_they_come(spark, tmp_path):
     assert got == {("2020-12-01", 1, 2, 1), ("2020-01-05", 1, 2, 6), ("2016-01-01", 1, 1, 2)}
 
 
+def test_the_first_merge_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "IDS_PER_PART", 10)
+    rows = spark.range(25).selectExpr("id", "id * 2 AS twice")
+    ledger.merge(rows.union(rows), "id", str(tmp_path / "table"), 0)
+    assert [p.name for p in tmp_path.iterdir()] == ["table"]
+    got = spark.read.parquet(str(tmp_path / "table")).collect()
+    assert sorted((r.id, r.twice, r.part) for r in got) == [(n, 2 * n, n // 10) for n in range(25)]
+
+
 def test_a_merge_that_stopped_half_way_loses_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "IDS_PER_PART", 10)
     _store(spark, tmp_path, [[(1, 1, 1, 1), (2, 1, 2, 1), (11, 1, 1, 1)], [(2, 1, 2, 8), (12, 1, 3, 1), (13, 1, 9, 1)]], {1: "2020-12-01 10:00:00"})
