@@ -15,3 +15,15 @@ def test_shuffles_start_from_more_partitions_for_a_larger_table(spark, scratch,
         assert genre.groupBy("name").count().count() == 200_000
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_a_task_takes_few_bytes_from_a_shuffle(spark, scratch):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.range(10).selectExpr("id AS genre_id", "'x' AS name").write.parquet(f"{scratch}/genre.parquet")
+    spark.conf.set(key, "64m")
+    try:
+        tables.read_table(spark, scratch, "genre")
+        assert int(spark.conf.get(key).removesuffix("b")) <= 8 << 20
+    finally:
+        spark.conf.set(key, before)
