@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 
+from cratedig.llm.repeated_passages import parts_and_runs
 from cratedig.llm.text import words
 
 
@@ -16,3 +17,14 @@ def test_words_of_many_texts_need_little_memory():
     tracemalloc.stop()
     assert np.array_equal(hashes, np.tile(alone, 1000)) and offsets[-1] == len(hashes)
     assert peak < 2 * hashes.nbytes + (18 << 20), peak
+
+
+def test_passages_of_many_texts_need_little_memory():
+    text = "every passage of this text is hashed once more " * 50
+    alone = parts_and_runs([text])[2]
+    tracemalloc.start()
+    hashes = parts_and_runs([text] * 1000)[2]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(hashes, np.tile(alone, 1000))
+    assert peak < 20 << 20, peak
