@@ -196,6 +196,16 @@ def test_entry_city_keeps_ties(spark):
     assert got == [("a", D("40.00")), ("b", D("40.00"))]
 
 
+def test_entry_city_may_be_missing_and_customers_repeated(spark):
+    """Rows made up for the test: a home without a city, a customer entered twice, and lines without a customer or an amount."""
+    fact = fact_rows(spark, [(n, inv, trk, "5", qty, c, "2020-01-01 00:00:00", "X", 1, 1) for n, (inv, trk, qty, c) in enumerate(
+        [(1, 1, 1, 1), (1, 2, None, 1), (2, 1, 1, 2), (3, 3, 1, 2), (4, 4, 9, None), (5, 5, None, 3), (6, 6, 1, 4)])])
+    cust = spark.createDataFrame([(1, "X", None), (2, "X", None), (2, "X", None), (3, "Y", "b"), (4, None, "c"), (5, "X", "d")],
+                                 "customer_id BIGINT, country STRING, city STRING")
+    got = {tuple(r)[:6] for r in geography.entry_city_per_country(fact, cust).collect()}
+    assert got == {("X", None, 3, 5, 3, D("25.00")), ("Y", "b", 1, 1, 1, None)}
+
+
 def test_customer_shares_truncate(spark):
     cbd = spark.createDataFrame([("A", None), ("A", "NA"), ("B", "Co")], "country STRING, company STRING")
     got = {r.country: r.cust_percentage for r in geography.customer_share_by_country(cbd).collect()}

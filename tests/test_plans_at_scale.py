@@ -36,6 +36,11 @@ def test_home_counts_do_not_copy_lines(spark, sf0001, report):
     assert "Expand" not in plan
 
 
+def test_tracks_of_homes_are_only_counted_for_who_uses_them(spark, sf0001):
+    plan = jobs.entry_city_per_country(spark, sf0001).select("country", "city")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [invoice_line_id") == 1
+
+
 def test_sums_per_invoice_need_no_shuffle_after_the_sales_join(spark, sf0001):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
