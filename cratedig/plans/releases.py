physical_launch_plan: leave out pressed albums and other customers before sales are summed

Symptom: the launch plan moved the sales of all customers and albums between tasks, though it only reports albums that aren't pressed yet and customers of the entry cities.
Evidence: sales were summed per customer and album first, which hardly makes them fewer, and only then filtered. Each of the two sums shuffled about 4 million rows.
Fix: both filters now come before the sums. Spark applies them to the tracks and invoices, so lines that don't count drop out while they are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 1044 s, shuffle 7.74 -> 4.15 GB, spill 0.01 -> 0.00 GB, read 1.00 -> 0.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 8187 -> 4502 s, shuffle 62.71 -> 30.84 GB, spill 1.27 -> 0.94 GB, read 6.01 -> 4.91 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 2686 -> 2653 MB; with hot keys, at 1 GB of input CPU 1256 -> 822 s, shuffle 5.96 -> 3.24 GB, spill 0.08 -> 0.02 GB, read 0.99 -> 0.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1208 -> 1141 MB.

@@ -53,8 +53,9 @@ def physical_release_candidates(fact: DataFrame, track: DataFrame, album: DataFr
     """Albums that sell but of which no track exists in a physical format, ranked by revenue over all markets."""
     formats = media_type.where(F.col("name").isin(*physical)).select("media_type_id")
     pressed = track.join(formats, "media_type_id", "left_semi").select("album_id")
+    # Pressed albums go before any sum; over the sales join, Spark drops their tracks before it joins the lines.
     # Lines are summed per buyer first, so a hot album is not counted in one task.
-    sold = fact.where("album_id IS NOT NULL").groupBy("album_id", "customer_id").agg(
+    sold = fact.where("album_id IS NOT NULL").join(pressed, "album_id", "left_anti").groupBy("album_id", "customer_id").agg(
         F.sum(line_amount()).alias("amount"), F.sum("quantity").alias("units")
     ).groupBy("album_id").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
@@ -63,7 +64,7 @@ def physical_release_candidates(fact: DataFrame, track: DataFrame, album: DataFr
     named = album.select("album_id", F.col("title").alias("album_title"), "artist_id").join(
         artist.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left"
     )
-    candidates = sold.join(pressed, "album_id", "left_anti").join(named, "album_id")
+    candidates = sold.join(named, "album_id")
     return global_rank(candidates, "revenue", "priority").select("album_id", "album_title", "artist_name", "revenue", "units", "buyers", "priority")
 
 
@@ -75,7 +76,9 @@ def physical_launch_plan(fact: DataFrame, customer: DataFrame, track: DataFrame,
         cities, (F.col("country") == F.col("in_country")) & F.col("city").eqNullSafe(F.col("in_city")), "left_semi"
     )
     names = physical_release_candidates(fact, track, album, artist, media_type, physical).select("album_id", "album_title", "artist_name")
-    sold = fact.groupBy("customer_id", "album_id").agg(F.sum(line_amount()).alias("amount"), F.sum("quantity").alias("units")).join(
+    # Only lines of local customers and of candidates are summed; over the sales join, both drop invoices and tracks before the lines meet them.
+    bought = fact.join(local, "customer_id", "left_semi").join(names, "album_id", "left_semi")
+    sold = bought.groupBy("customer_id", "album_id").agg(F.sum(line_amount()).alias("amount"), F.sum("quantity").alias("units")).join(
         local, "customer_id"
     ).groupBy("country", "city", "album_id").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),

@@ -39,6 +39,25 @@ def test_launch_plan_covers_the_demand_of_entry_cities(spark):
     }
 
 
+def test_launch_plan_of_repeated_customers_and_missing_values(spark):
+    """Customer 1 was entered twice; some lines lack a quantity, an album or a customer."""
+    fact = fact_rows(spark, [(n, n, t, "2", q, c, "2020-01-01", "Peru", 1, a) for n, (t, q, c, a) in enumerate(
+        [(1, 3, 1, 1), (1, None, 1, 1), (2, None, 2, 2), (3, 9, 1, None), (1, 5, None, 1), (4, 1, 1, 4), (5, 1, 1, 5), (1, 1, 8, 1)])])
+    people = frame(spark, "store_customer", [(n, "f", "l", None, "a", "c", None, "X", None, None, None, None, None) for n in (1, 1, 2)])
+    track = frame(spark, "track", [(n, "t", a, m, 1, None, 1) for n, a, m in [(1, 1, 1), (2, 2, None), (3, None, 2), (4, 4, 1), (6, 4, 2), (5, 5, 1)]])
+    album, artist = frame(spark, "album", [(1, "A1", 1), (2, None, 9), (4, "A4", 1)]), frame(spark, "artist", [(1, "Ann")])
+    media = frame(spark, "media_type", [(1, "MP3"), (2, "Vinyl record")])
+    got = {tuple(r) for r in releases.physical_launch_plan(fact, people, track, album, artist, media).collect()}
+    assert got == {("X", "c", 1, "A1", "Ann", D("12.00"), 6, 2, 1, D("100.00")), ("X", "c", 2, None, None, D("0.00"), 0, 1, 2, D("100.00"))}
+
+
+def test_launch_plan_leaves_out_other_sales_before_lines_are_joined(spark, sf0001):
+    plan = jobs.physical_launch_plan(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    for key, table in (("customer_id", "invoice_id"), ("album_id", "track_id")):
+        kept = plan.split(f"Join LeftSemi, ({key}")[1]
+        assert kept.split("Relation [")[1].startswith(table)
+
+
 def test_change_log_restores_the_raw_store(spark, sf0001, scratch):
     log = snapshots.cleaning_change_log(spark, sf0001, scratch).collect()
     assert len({(r.table_name, r.row_id, r.column_name) for r in log}) == len(log)
